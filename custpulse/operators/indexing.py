@@ -21,40 +21,55 @@ def _order_key(c: str | Column, nulls_last: bool = True) -> Column:
 
 
 def dense_index(df: DataFrame, order_by: list[str | Column] | None = None,
-                index_col: str = "index", partitions: int | None = None) -> DataFrame:
+                index_col: str = "index", partitions: int | None = None,
+                group_by: list[str] | None = None) -> DataFrame:
     """Append ``index`` BIGINT, never NULL, numbering the rows 0..n-1 with no gaps.
 
     With ``order_by`` the numbering follows that order (ascending, NULLs last; rows
-    equal on every key take consecutive numbers). Range partitioning keeps the sort
-    spread over all tasks. Without ``order_by`` rows are numbered in partition order.
+    equal on every key take consecutive numbers); range partitioning keeps the sort
+    spread over all tasks. With ``group_by`` the rows of each group take one
+    contiguous block, blocks in ascending group order, rows inside a block in no
+    particular order; this needs only a sort inside each partition, no shuffle.
+    Without either, rows are numbered in partition order.
     """
     staged = df
+    groups = list(group_by or [])
     if order_by:
         keys = [_order_key(c) for c in order_by]
         n = partitions or df.sparkSession.sparkContext.defaultParallelism
         staged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    elif groups:
+        staged = df.sortWithinPartitions(*groups)
     staged = staged.withColumn("_mid", F.monotonically_increasing_id())
     staged = reliable_checkpoint(staged)
     mask = (1 << _POS_BITS) - 1
     located = (staged.withColumn("_part", F.shiftright("_mid", _POS_BITS))
                .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(mask))))
-    # One row per non-empty partition: a proven small table.
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+    # One row per (group, non-empty partition): a small table whose size is bounded by
+    # the number of groups times the number of partitions.
+    block_keys = groups + ["_part"]
+    blocks = located.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_n"),
+                                             F.min("_pos").alias("_first"))
+    ordering = [F.col(g).asc_nulls_last() for g in groups] + [F.col("_part")]
+    offsets = blocks.select(
+        *[F.col(k).alias(f"_o{k}") for k in block_keys], "_first",
+        F.coalesce(F.sum("_n").over(Window.orderBy(*ordering)
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_start"))
-    numbered = located.join(F.broadcast(offsets), "_part")
-    index = (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_pos")).cast("bigint")
+    # Null-safe equality: a NULL group is a group like any other.
+    match = [located[k].eqNullSafe(offsets[f"_o{k}"]) for k in block_keys]
+    numbered = located.join(F.broadcast(offsets), match, "left")
+    index = (F.col("_start") + F.col("_pos") - F.col("_first")).cast("bigint")
     out_cols = [F.col(c) for c in df.columns] + [F.coalesce(index, F.lit(0).cast("bigint"))
                                                   .alias(index_col)]
     return numbered.select(*out_cols)
 
 
 def continue_keys(df: DataFrame, column: str, mark: int, start: int = 1,
-                  order_by: list[str | Column] | None = None) -> DataFrame:
+                  order_by: list[str | Column] | None = None,
+                  group_by: list[str] | None = None) -> DataFrame:
     """Overwrite ``column`` with mark + start + a gap-free index: the next block of keys
     after a stored maximum ``mark``. ``start=1`` avoids repeating the stored maximum."""
-    indexed = dense_index(df, order_by=order_by, index_col="_idx")
+    indexed = dense_index(df, order_by=order_by, index_col="_idx", group_by=group_by)
     new_key = (F.col("_idx") + F.lit(int(mark) + int(start))).cast("bigint")
     return indexed.select(*[new_key.alias(c) if c == column else F.col(c) for c in df.columns])

@@ -189,3 +189,65 @@ def catalog_table_row_count(spark: SparkSession, data_dir: str,
     register_table(spark, qualified, table_path(data_dir, "web_activity"),
                    output_path(spark, "catalog", f"{database}.db"))
     return table_row_count(spark, qualified)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+_NONBLANK_USER_SQL = "CASE WHEN trim(username) <> '' THEN trim(username) END"
+_MONEY_SUM_SQL = "CAST(sum(CAST(amount AS DECIMAL(38,12))) AS DECIMAL(18,2))"
+
+ACTIVITY_PREVIEW_SQL = "SELECT * FROM web_activity ORDER BY id LIMIT 20"
+
+LOAD_TIME_STAMPS_SQL = ("SELECT *, DATE '2026-11-16' AS curr_date, "
+                        "TIMESTAMPTZ '2026-11-16 02:00:00+00' AS curr_timestamp "
+                        "FROM web_activity WHERE activity_day = DATE '2026-11-15'")
+
+ACTIVITY_DAY_FORMATS_SQL = (
+    "SELECT activity_day, activity_day - 1 AS previous_day, strftime(activity_day, '%Y-%m-%d') AS iso_text, "
+    "strftime(activity_day, '%m-%d-%Y') AS us_text FROM (SELECT DISTINCT activity_day FROM web_activity)")
+
+EVENT_LOCAL_DATES_SQL = (
+    "SELECT activity_day, CAST(timezone('America/Chicago', event_ts) AS DATE) AS local_date, "
+    "count(*) AS rows FROM web_activity GROUP BY 1, 2")
+
+LATE_ARRIVAL_REPORT_SQL = (
+    "WITH e AS (SELECT activity_day, CAST(timezone('UTC', event_ts) AS DATE) AS d FROM web_activity) "
+    "SELECT activity_day, count(*) AS rows, count(*) FILTER (WHERE d < activity_day) AS late_rows, "
+    "count(*) FILTER (WHERE d > activity_day) AS early_rows, "
+    "CAST(greatest(activity_day - min(d), 0) AS INTEGER) AS max_lateness_days FROM e GROUP BY activity_day")
+
+ACTIVITY_REPLAY_GROUPS_SQL = ("SELECT id, count(*) AS copies, count(DISTINCT activity_day) AS distinct_days "
+                              "FROM web_activity GROUP BY id HAVING count(*) > 1")
+
+DEDUP_ACTIVITY_SQL = "SELECT DISTINCT * FROM web_activity"
+
+USERNAME_SPELLING_VARIANTS_SQL = (
+    "SELECT trim(username) AS trimmed, count(DISTINCT username) AS spellings, count(*) AS rows "
+    "FROM web_activity WHERE username IS NOT NULL GROUP BY 1 HAVING count(DISTINCT username) > 1")
+
+DAILY_ACTIVE_USERS_SQL = (f"SELECT activity_day, count(*) AS rows, count(DISTINCT {_NONBLANK_USER_SQL}) "
+                          "AS users FROM web_activity GROUP BY activity_day")
+
+SHARED_IP_ACCOUNTS_SQL = (
+    f"SELECT ip, count(DISTINCT {_NONBLANK_USER_SQL}) AS users, count(*) AS rows FROM web_activity "
+    f"WHERE ip IS NOT NULL AND {_NONBLANK_USER_SQL} IS NOT NULL GROUP BY ip "
+    f"HAVING count(DISTINCT {_NONBLANK_USER_SQL}) >= 2")
+
+TOP_SPENDERS_PER_DAY_SQL = (
+    f"WITH s AS (SELECT activity_day, {_NONBLANK_USER_SQL} AS username, {_MONEY_SUM_SQL} AS spend "
+    f"FROM web_activity WHERE {_NONBLANK_USER_SQL} IS NOT NULL GROUP BY 1, 2) "
+    "SELECT activity_day, CAST(rank AS INTEGER) AS rank, username, spend FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY activity_day ORDER BY spend DESC, username ASC) AS rank FROM s WHERE spend IS NOT NULL) "
+    "WHERE rank <= 10")
+
+USER_SESSIONS_SQL = (
+    f"WITH e AS (SELECT {_NONBLANK_USER_SQL} AS username, event_ts, amount FROM web_activity "
+    f"WHERE {_NONBLANK_USER_SQL} IS NOT NULL), "
+    "g AS (SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts - lag(event_ts) OVER w > "
+    "INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new FROM e WINDOW w AS (PARTITION BY username ORDER BY event_ts)), "
+    "s AS (SELECT *, sum(new) OVER (PARTITION BY username ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid FROM g) "
+    f"SELECT username, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events, "
+    f"{_MONEY_SUM_SQL} AS spend FROM s GROUP BY username, sid")
+
+CATALOG_TABLE_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM web_activity"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from custpulse.functions.dates import date_literal, day_before
 from custpulse.functions.text import extract_letters, trim_key
 from custpulse.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, left_join_dimension
-from custpulse.plans.profiles import flatten_envelopes
+from custpulse.plans.profiles import PROFILE_ROWS_SQL, flatten_envelopes
 from custpulse.schemas import ACTIVITY_COLUMNS, ENRICH_PROFILE_COLUMNS, ENRICHED_COLUMNS
 from custpulse.sources.tables import read_table
 
@@ -156,3 +156,49 @@ def unmatched_reason_breakdown(spark: SparkSession, data_dir: str,
               .otherwise(F.lit("profile_without_nationality")))
     return (unmatched.groupBy(reason.alias("reason"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names; tests
+# compare the jobs above with them. The run date is the default one.
+
+ENRICHED_ALL_DAYS_SQL = (
+    "joined AS (SELECT a.*, " + ", ".join(f"pr.{c}" for c in ENRICH_PROFILE_COLUMNS)
+    + ", pr.pkey FROM web_activity a LEFT JOIN (SELECT *, regexp_extract(user_username, '[a-z]+', 0)"
+      " AS pkey FROM profile_rows) pr ON trim(a.username) = pr.pkey), "
+      "enriched AS (SELECT " + ", ".join(ENRICHED_COLUMNS) + " FROM joined)")
+
+DAY_FILTER_SQL = "activity_day = DATE '2026-11-15'"
+
+ENRICHED_DAY_SQL = ENRICHED_ALL_DAYS_SQL.replace(
+    "FROM web_activity a", f"FROM (SELECT * FROM web_activity WHERE {DAY_FILTER_SQL}) a")
+
+WITH_ENRICHED_DAY_SQL = f"WITH {PROFILE_ROWS_SQL}, {ENRICHED_DAY_SQL} "
+
+PREVIOUS_DAY_ACTIVITY_SQL = f"SELECT * FROM web_activity WHERE {DAY_FILTER_SQL}"
+
+ENRICH_ACTIVITY_WITH_PROFILES_SQL = WITH_ENRICHED_DAY_SQL + "SELECT * FROM enriched"
+
+SPLIT_MATCHED_UNMATCHED_SQL = (WITH_ENRICHED_DAY_SQL
+                               + "SELECT *, nationality IS NOT NULL AS matched FROM enriched")
+
+JOIN_FANOUT_DUPLICATE_IDS_SQL = (WITH_ENRICHED_DAY_SQL + "SELECT id, count(*) AS cnt FROM enriched "
+                                 "GROUP BY id HAVING count(*) > 1")
+
+JOIN_DISTINCT_KEY_COUNTS_SQL = (
+    WITH_ENRICHED_DAY_SQL
+    + f"SELECT (SELECT count(DISTINCT trim(username)) FROM web_activity WHERE {DAY_FILTER_SQL})"
+      " AS activity_users, (SELECT count(DISTINCT trim(regexp_extract(user_username, '[a-z]+', 0)))"
+      " FROM profile_rows) AS profile_users, (SELECT count(DISTINCT trim(username)) FROM enriched)"
+      " AS joined_users")
+
+ACTIVITY_WITHOUT_PROFILE_SQL = (
+    f"WITH {PROFILE_ROWS_SQL} SELECT a.* FROM web_activity a WHERE a.{DAY_FILTER_SQL} AND NOT EXISTS "
+    "(SELECT 1 FROM profile_rows pr WHERE trim(regexp_extract(pr.user_username, '[a-z]+', 0))"
+    " = trim(a.username))")
+
+UNMATCHED_REASON_BREAKDOWN_SQL = (
+    WITH_ENRICHED_DAY_SQL
+    + "SELECT CASE WHEN username IS NULL THEN 'null_username' WHEN pkey IS NULL THEN 'no_profile'"
+      " ELSE 'profile_without_nationality' END AS reason, count(*) AS rows, count(DISTINCT id) AS ids"
+      " FROM joined WHERE nationality IS NULL GROUP BY 1")

@@ -66,10 +66,14 @@ def read_ledger(spark: SparkSession, history_path: str) -> list:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).orderBy("seq").collect()
 
 
+def _append_ledger_rows(spark: SparkSession, history_path: str, rows: list[tuple]) -> None:
+    entries = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(ledger_path(history_path))
+
+
 def _append_ledger(spark: SparkSession, history_path: str, seq: int, day: dt.date,
                    base: int, status: str, rows: int | None) -> None:
-    entry = spark.createDataFrame([(seq, day, base, status, rows)], LEDGER_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(ledger_path(history_path))
+    _append_ledger_rows(spark, history_path, [(seq, day, base, status, rows)])
 
 
 def day_status(spark: SparkSession, history_path: str) -> dict[dt.date, str]:
@@ -107,10 +111,17 @@ def write_day(spark: SparkSession, history_path: str, day: dt.date, rows: DataFr
               base: int) -> None:
     """Replace the partition of ``day`` with ``rows`` plus the day's older rows
     (keys up to ``base``) that earlier loads stored."""
+    write_days(spark, history_path, [day], rows, base)
+
+
+def write_days(spark: SparkSession, history_path: str, days: list[dt.date], rows: DataFrame,
+               base: int) -> None:
+    """Replace the partitions of ``days`` with ``rows`` plus those days' older rows
+    (keys up to ``base``) that earlier loads stored; other days stay untouched."""
     out = rows.select(*HISTORY_COLUMNS)
     if path_exists(spark, history_path):
         older = (spark.read.parquet(history_path)
-                 .where((F.col("activity_day") == date_literal(day)) & (F.col("id") <= base))
+                 .where(F.col("activity_day").isin(days) & (F.col("id") <= base))
                  .select(*HISTORY_COLUMNS))
         if not older.isEmpty():
             out = reliable_checkpoint(older).unionByName(out)
@@ -147,26 +158,44 @@ def incremental_load(spark: SparkSession, history_path: str, activity: DataFrame
 
 def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
              profiles: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
-    """Load each activity day in ascending order as its own daily load.
-
-    Days already loaded completely are skipped, so after a stop the backfill resumes
-    at the first day not fully loaded. Returns the rows of every backfilled day.
+    """Load the activity days in ascending order as consecutive daily loads.
+
+    Each day gets its own ledger entries and one contiguous block of keys directly
+    after the previous day's block. The days are enriched, keyed and written in one
+    pass (a per-day grouped index needs no shuffle, and one dynamic partition
+    overwrite replaces exactly the loaded days), so a month costs one scan of the
+    activity instead of thirty. Days already loaded completely are skipped; after a
+    stop the backfill resumes at the first day not fully loaded, reusing the key
+    base it recorded. Returns the rows of the days loaded by this call.
     """
     if days is None:
         # One row per delivery day: a small, bounded list.
         days = [r[0] for r in activity.select("activity_day").distinct().orderBy("activity_day").collect()]
-    days = sorted(days)
     status = day_status(spark, history_path)
-    for day in days:
-        if status.get(day) == "done":
-            continue
-        enriched = enrich(activity.where(F.col("activity_day") == date_literal(day)), profiles)
-        load_day(spark, history_path, enriched, day)
-    bases = {e["activity_day"]: e["base_id"] for e in read_ledger(spark, history_path)
-             if e["status"] == "done"}
-    first_base = min(bases[d] for d in days)
-    return read_history(spark, history_path).where(
-        F.col("activity_day").isin(days) & (F.col("id") > first_base))
+    pending = sorted(d for d in days if status.get(d) != "done")
+    if not pending:
+        return read_history(spark, history_path).limit(0)
+    entries = read_ledger(spark, history_path)
+    started = {e["activity_day"]: int(e["base_id"]) for e in entries if e["status"] == "started"}
+    resumed = [started.get(d) for d in pending]
+    if all(b is not None for b in resumed) and len(set(resumed)) == 1:
+        base = resumed[0]
+    else:
+        base = stored_max_id(spark, history_path)
+    seq = (entries[-1]["seq"] + 1) if entries else 1
+    _append_ledger_rows(spark, history_path, [(seq + i, d, base, "started", None)
+                                              for i, d in enumerate(pending)])
+    selected = activity.where(F.col("activity_day").isin(pending))
+    filled = fill_defaults(enrich(selected, profiles).select(*HISTORY_COLUMNS))
+    keyed = continue_keys(filled, "id", base, start=1, group_by=["activity_day"])
+    write_days(spark, history_path, pending, keyed, base)
+    loaded = read_history(spark, history_path).where(
+        F.col("activity_day").isin(pending) & (F.col("id") > base))
+    counts = {r[0]: int(r[1]) for r in loaded.groupBy("activity_day").count().collect()}
+    seq += len(pending)
+    _append_ledger_rows(spark, history_path, [(seq + i, d, base, "done", counts.get(d, 0))
+                                              for i, d in enumerate(pending)])
+    return loaded
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -192,3 +221,17 @@ def history_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         exact_money_total("amount").alias("total_amount"),
         F.min("activity_day").alias("first_day"),
         F.max("activity_day").alias("last_day"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+HISTORY_HIGH_WATER_MARK_SQL = "SELECT CAST(coalesce(max(id), 0) AS BIGINT) AS max_id FROM cust_history"
+
+HISTORY_KEY_COLLISIONS_SQL = ("SELECT id, count(*) AS rows, count(DISTINCT activity_day) AS days "
+                              "FROM cust_history GROUP BY id HAVING count(*) > 1")
+
+HISTORY_CUSTOMER_TOTALS_SQL = (
+    "SELECT username, count(*) AS rows, CAST(sum(CAST(amount AS DECIMAL(38,12))) AS DECIMAL(18,2)) "
+    "AS total_amount, min(activity_day) AS first_day, max(activity_day) AS last_day "
+    "FROM cust_history GROUP BY username")

@@ -203,3 +203,50 @@ def profile_latest_by_username(spark: SparkSession, data_dir: str) -> DataFrame:
     table = output_path(spark, "profile_dimension")
     stored = merge_profile_dimension(spark, envelopes, table)
     return stored.select("batch_id", "fetched_at", *PROFILE_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# DuckDB statements over the tables registered as views under their names.
+
+def _sql_leaf(path: str) -> str:
+    parts = path.split(".")
+    if parts[0] == "user":
+        return "r." + ".".join(f'"{p}"' for p in parts)
+    return f"p.{parts[0]}"
+
+
+PROFILE_ROWS_SQL = (
+    "profile_rows AS (SELECT p.batch_id, p.fetched_at, p.pos, "
+    + ", ".join(f"{_sql_leaf(path)} AS {name}" for name, path, _ in
+                PROFILE_FIELDS)
+    + " FROM (SELECT *, unnest(results) AS r, generate_subscripts(results, 1) AS pos"
+      " FROM profile_batches) p)")
+
+
+FLATTEN_PROFILES_SQL = (f"WITH {PROFILE_ROWS_SQL} SELECT "
+                        + ", ".join(PROFILE_COLUMNS) + " FROM profile_rows")
+
+PROFILE_USERNAME_LETTERS_SQL = (
+    f"WITH {PROFILE_ROWS_SQL} SELECT batch_id, user_username AS raw_username, "
+    "regexp_extract(user_username, '[a-z]+', 0) AS user_key FROM profile_rows")
+
+PROFILE_USERNAME_DIGITS_STRIPPED_SQL = (
+    f"WITH {PROFILE_ROWS_SQL} SELECT batch_id, user_username AS raw_username, "
+    "regexp_replace(user_username, '[0-9]', '', 'g') AS user_key FROM profile_rows")
+
+PROFILE_KEY_COLLISIONS_SQL = (
+    f"WITH {PROFILE_ROWS_SQL} SELECT trim(regexp_extract(user_username, '[a-z]+', 0)) AS user_key, "
+    "count(*) AS profiles, count(DISTINCT user_username) AS usernames, count(DISTINCT batch_id) AS envelopes "
+    "FROM profile_rows WHERE user_username IS NOT NULL GROUP BY 1 HAVING count(*) > 1")
+
+PROFILE_FIELD_COMPLETENESS_SQL = f"WITH {PROFILE_ROWS_SQL} " + " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, count(*) AS total, count(*) FILTER (WHERE {name} IS NULL) AS missing, "
+    + (f"count(*) FILTER (WHERE trim({name}) = '') AS empty" if kind == "string" else "0::BIGINT AS empty")
+    + " FROM profile_rows"
+    for name, _, kind in PROFILE_FIELDS)
+
+PROFILE_LATEST_BY_USERNAME_SQL = (
+    f"WITH {PROFILE_ROWS_SQL} SELECT batch_id, fetched_at, " + ", ".join(PROFILE_COLUMNS)
+    + " FROM profile_rows WHERE user_username IS NOT NULL QUALIFY row_number() OVER "
+      "(PARTITION BY user_username ORDER BY fetched_at DESC, batch_id DESC, pos DESC) = 1")

@@ -17,8 +17,9 @@ from custpulse.functions.money import exact_money_total
 from custpulse.functions.text import trim_key
 from custpulse.operators.aggregates import customer_summary
 from custpulse.operators.nulls import fill_defaults
-from custpulse.plans.enrichment import (DEFAULT_RUN_DATE, activity_of_day, enrich,
-                                        load_inputs)
+from custpulse.plans.enrichment import (DEFAULT_RUN_DATE, ENRICHED_ALL_DAYS_SQL,
+                                        PROFILE_ROWS_SQL, WITH_ENRICHED_DAY_SQL, activity_of_day,
+                                        enrich, load_inputs)
 from custpulse.plans.profiles import flatten_envelopes, parse_bodies
 from custpulse.schemas import (DAILY_SUMMARY_SCHEMA, MATCHED_SUMMARY_SCHEMA,
                                UNMATCHED_SUMMARY_SCHEMA)
@@ -118,3 +119,35 @@ def matched_summary_from_raw_responses(spark: SparkSession, data_dir: str,
     return export_summary(spark, summary, path, MATCHED_SUMMARY_SCHEMA)
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_SUMMARY_MEASURES_SQL = (
+    "coalesce(list_sort(list(id) FILTER (WHERE id IS NOT NULL)), []::BIGINT[]) AS id_array, "
+    "coalesce(list_sort(list(ip) FILTER (WHERE ip IS NOT NULL)), []::VARCHAR[]) AS ip_array, "
+    "CAST(sum(CAST(amount AS DECIMAL(38,12))) AS DECIMAL(18,2)) AS total_amount, "
+    "{'ip_count': count(ip), 'id_count': count(id)} AS id_ip_counts")
+
+MATCHED_CUSTOMER_SUMMARY_SQL = (
+    WITH_ENRICHED_DAY_SQL + f"SELECT username, {_SUMMARY_MEASURES_SQL} FROM enriched "
+    "WHERE nationality IS NOT NULL GROUP BY username")
+
+UNMATCHED_CUSTOMER_SUMMARY_SQL = (
+    WITH_ENRICHED_DAY_SQL
+    + ", filled AS (SELECT coalesce(username, 'NA') AS username, coalesce(ip, 'NA') AS ip, id, "
+      "CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END AS amount FROM enriched "
+      "WHERE nationality IS NULL) "
+      "SELECT username, list_sort(list(ip)) AS ip_array, list_sort(list(id)) AS id_array, "
+      "CAST(sum(CAST(amount AS DECIMAL(38,12))) AS DECIMAL(18,2)) AS total_amount, "
+      "{'ip_count': count(ip), 'id_count': count(id)} AS id_ip_counts FROM filled GROUP BY username")
+
+DAILY_CUSTOMER_SUMMARY_ALL_DAYS_SQL = (
+    f"WITH {PROFILE_ROWS_SQL}, {ENRICHED_ALL_DAYS_SQL} SELECT activity_day, username, "
+    f"{_SUMMARY_MEASURES_SQL} FROM enriched WHERE nationality IS NOT NULL GROUP BY activity_day, username")
+
+SPEND_BY_NATIONALITY_DAY_SQL = (
+    f"WITH {PROFILE_ROWS_SQL}, {ENRICHED_ALL_DAYS_SQL} SELECT activity_day, nationality, "
+    "count(*) AS rows, CAST(sum(CAST(amount AS DECIMAL(38,12))) AS DECIMAL(18,2)) AS total_amount, "
+    "count(DISTINCT trim(username)) AS users FROM enriched WHERE nationality IS NOT NULL "
+    "GROUP BY activity_day, nationality")

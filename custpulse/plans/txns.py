@@ -99,3 +99,48 @@ def txns_inferred_from_files(spark: SparkSession, path: str) -> DataFrame:
     then name the columns as declared."""
     inferred = csv_scan_infer(spark, path, header=False)
     return inferred.toDF(*TXNS_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+TYPED_TXNS_SQL = (
+    "typed AS (SELECT CASE WHEN regexp_full_match(txnno, '[+-]?[0-9]+') THEN try_cast(txnno AS INTEGER) END"
+    " AS txnno, txndate, CASE WHEN regexp_full_match(custno, '[+-]?[0-9]+') THEN try_cast(custno AS INTEGER)"
+    " END AS custno, CASE WHEN regexp_full_match(amount, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    " THEN try_cast(amount AS DOUBLE) END AS amount, category, product, city, state, spendby FROM txns)")
+
+TXNS_TYPED_LOAD_SQL = f"WITH {TYPED_TXNS_SQL} SELECT * FROM typed"
+
+TXNS_MAX_TXNNO_SQL = f"WITH {TYPED_TXNS_SQL} SELECT CAST(max(txnno) AS BIGINT) AS max_txnno FROM typed"
+
+TXNS_DENSE_INDEX_SQL = (
+    f"WITH {TYPED_TXNS_SQL} SELECT *, row_number() OVER (ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in TXNS_COLUMNS) + ") - 1 AS index FROM typed")
+
+_FILLED_NUMBERS = ("coalesce(txnno, 0) AS txnno", "coalesce(custno, 0) AS custno",
+                   "CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END AS amount")
+
+TXNS_FILL_DEFAULTS_SQL = (
+    f"WITH {TYPED_TXNS_SQL} SELECT {_FILLED_NUMBERS[0]}, coalesce(txndate, 'NA') AS txndate, "
+    f"{_FILLED_NUMBERS[1]}, {_FILLED_NUMBERS[2]}, "
+    + ", ".join(f"coalesce({c}, 'NA') AS {c}" for c in TXNS_COLUMNS[4:]) + " FROM typed")
+
+TXNS_FILL_NUMERIC_ZERO_SQL = (
+    f"WITH {TYPED_TXNS_SQL} SELECT {_FILLED_NUMBERS[0]}, txndate, {_FILLED_NUMBERS[1]}, "
+    f"{_FILLED_NUMBERS[2]}, " + ", ".join(TXNS_COLUMNS[4:]) + " FROM typed")
+
+TXNS_FILL_CUSTNO_ZERO_SQL = (f"WITH {TYPED_TXNS_SQL} SELECT * REPLACE (coalesce(custno, 0) AS custno) "
+                             "FROM typed")
+
+TXNS_FILL_STRING_NA_SQL = (
+    f"WITH {TYPED_TXNS_SQL} SELECT txnno, coalesce(txndate, 'NA') AS txndate, custno, amount, "
+    + ", ".join(f"coalesce({c}, 'NA') AS {c}" for c in TXNS_COLUMNS[4:]) + " FROM typed")
+
+TXNS_FILL_STATE_NA_SQL = (f"WITH {TYPED_TXNS_SQL} SELECT * REPLACE (coalesce(state, 'NA') AS state) "
+                          "FROM typed")
+
+TXNS_MONTHLY_CATEGORY_TOTALS_SQL = (
+    f"WITH {TYPED_TXNS_SQL} SELECT CASE WHEN regexp_full_match(txndate, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')"
+    " THEN strftime(try_strptime(txndate, '%m-%d-%Y'), '%Y-%m') END AS month, category, count(*) AS rows,"
+    " sum(amount) AS total_amount, count(DISTINCT custno) AS customers FROM typed GROUP BY 1, 2")

@@ -1,13 +1,15 @@
 """Session helpers: a tuned SparkSession for local runs, and shared working folders.
 
-Jobs never invent machine-local folders. Checkpoints go to the folder named by the
-``spark.checkpoint.dir`` setting of the session; outputs of the registered jobs go to
-``spark.custpulse.outputDir`` or, when that is unset, to a sub-folder of the
-checkpoint folder.
+Checkpoints go to the folder named by the ``spark.checkpoint.dir`` setting of the
+session; outputs of the registered jobs go to ``spark.custpulse.outputDir`` or, when
+that is unset, to a sub-folder of the checkpoint folder. Only a session with a local
+master (one machine) falls back to a fresh temporary folder when nothing is set; on a
+cluster an unset checkpoint folder is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # The context appends a unique sub-folder; its parent is the configured root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        # A single-machine session (tests, local runs) may use a local folder.
+        folder = tempfile.mkdtemp(prefix="custpulse-")
+        sc.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set: configure a folder on shared storage "
         "(HDFS, object store or a shared mount) before running custpulse jobs")
