@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from custpulse.functions.text import extract_letters, strip_digits, trim_key
 from custpulse.schemas import PROFILE_COLUMNS, PROFILE_FIELDS
-from custpulse.session import output_path, path_exists
+from custpulse.session import dataset_tag, output_path, path_exists
 from custpulse.sources.tables import read_table
 
 
@@ -200,7 +200,7 @@ def merge_profile_dimension(spark: SparkSession, envelopes: DataFrame, table_pat
 def profile_latest_by_username(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current profile per raw username, kept as a table merged with each envelope set."""
     envelopes = read_table(spark, data_dir, "profile_batches")
-    table = output_path(spark, "profile_dimension")
+    table = output_path(spark, "profile_dimension", dataset_tag(data_dir))
     stored = merge_profile_dimension(spark, envelopes, table)
     return stored.select("batch_id", "fetched_at", *PROFILE_COLUMNS)
 

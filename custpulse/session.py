@@ -102,3 +102,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def dataset_tag(data_dir: str) -> str:
+    """A short, stable folder name for the tables read from ``data_dir``."""
+    import hashlib
+    import os
+    clean = data_dir.rstrip("/")
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:8]
+    return f"{os.path.basename(clean) or 'data'}-{digest}"
