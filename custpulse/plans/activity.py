@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from custpulse.functions.dates import (date_in_zone, date_literal, day_before, format_date,
-                                       previous_day, timestamp_literal, utc_date)
+from custpulse.functions.dates import date_in_zone, day_before, format_date, previous_day, utc_date
 from custpulse.functions.money import exact_money_total
 from custpulse.functions.text import nonblank_trimmed, trim_key
 from custpulse.operators.graph import connected_components
+from custpulse.operators.projection import preview, stamp_date, stamp_timestamp
 from custpulse.operators.sampling import stratified_sample
 from custpulse.operators.sessions import sessionize
 from custpulse.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -30,14 +30,13 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` rows with the smallest id (a top-n, not a full sort)."""
-    return _activity(spark, data_dir).orderBy("id").limit(n)
+    return preview(_activity(spark, data_dir), n, ["id"])
 
 
 def stamp_load_time(rows: DataFrame, run_date: dt.date | str,
                     as_of: dt.datetime | str) -> DataFrame:
     """Add curr_date and curr_timestamp, the same on every row."""
-    return (rows.withColumn("curr_date", date_literal(run_date))
-            .withColumn("curr_timestamp", timestamp_literal(as_of)))
+    return stamp_timestamp(stamp_date(rows, run_date), as_of)
 
 
 def load_time_stamps(spark: SparkSession, data_dir: str,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from custpulse.functions.text import extract_letters, strip_digits, trim_key
+from custpulse.operators.projection import flatten_struct
 from custpulse.schemas import PROFILE_COLUMNS, PROFILE_FIELDS
 from custpulse.session import dataset_tag, output_path, path_exists
 from custpulse.sources.tables import read_table
@@ -31,7 +32,12 @@ def flatten_envelopes(envelopes: DataFrame, keep: list[str] | None = None) -> Da
     """The 25 flat profile columns (after the ``keep`` columns), one row per user."""
     keep = keep or []
     users = explode_users(envelopes, keep)
-    return users.select(*keep, *[_leaf(path).alias(name) for name, path, _ in PROFILE_FIELDS])
+    paths = [(c, c) for c in keep] + [(_leaf_path(path), name) for name, path, _ in PROFILE_FIELDS]
+    return flatten_struct(users, paths)
+
+
+def _leaf_path(path: str) -> str:
+    return f"_r.{path}" if path.startswith("user.") else path
 
 
 def profile_keys(profiles: DataFrame, cleaner=extract_letters) -> DataFrame:

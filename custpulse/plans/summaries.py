@@ -17,6 +17,7 @@ from custpulse.functions.money import exact_money_total
 from custpulse.functions.text import trim_key
 from custpulse.operators.aggregates import customer_summary
 from custpulse.operators.nulls import fill_defaults
+from custpulse.operators.projection import filter_is_not_null, filter_is_null
 from custpulse.plans.enrichment import (DEFAULT_RUN_DATE, ENRICHED_ALL_DAYS_SQL,
                                         PROFILE_ROWS_SQL, WITH_ENRICHED_DAY_SQL, activity_of_day,
                                         enrich, load_inputs)
@@ -30,13 +31,13 @@ from custpulse.sources.tables import read_table
 
 def matched_summary(enriched: DataFrame, by_day: bool = False) -> DataFrame:
     """Per username (and day): id_array, ip_array, total_amount, id_ip_counts."""
-    rows = enriched.where(F.col("nationality").isNotNull())
+    rows = filter_is_not_null(enriched, "nationality")
     return customer_summary(rows, ["activity_day"] if by_day else None)
 
 
 def unmatched_summary(enriched: DataFrame) -> DataFrame:
     """Per username after filling: ip_array, id_array, total_amount, id_ip_counts."""
-    rows = enriched.where(F.col("nationality").isNull())
+    rows = filter_is_null(enriched, "nationality")
     filled = fill_defaults(rows.select("username", "ip", "id", "amount"))
     return customer_summary(filled, ip_first=True)
 

@@ -264,3 +264,22 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "u string, v string")
     got = {r.vertex: r.component for r in connected_components(df).collect()}
     assert got == _brute_components(edges)
+
+
+def test_projection_operators(spark):
+    from custpulse.operators import projection as P
+    df = spark.createDataFrame([(1, "a", [1, 2]), (2, None, []), (3, "c", None)],
+                               "id int, v string, xs array<int>")
+    out = P.project_columns(df, assign={"v": F.upper("v"), "w": F.lit(1)}, drop=["xs"])
+    assert out.columns == ["id", "v", "w"]
+    assert P.cast_and_offset(df, "id", 10).schema["id"].dataType.simpleString() == "bigint"
+    assert P.explode_array(df, "xs").count() == 2
+    nulls, rest = P.filter_is_null(df, "v"), P.filter_is_not_null(df, "v")
+    assert nulls.count() + rest.count() == df.count() and nulls.count() == 1
+    assert [r.id for r in P.preview(df, 2, ["id"]).collect()] == [1, 2]
+    stamped = P.stamp_timestamp(P.stamp_date(df, "2026-11-16"), "2026-11-16 02:00:00").first()
+    assert stamped.curr_date == dt.date(2026, 11, 16)
+    assert stamped.curr_timestamp == dt.datetime(2026, 11, 16, 2, 0)
+    nested = spark.createDataFrame([((("x", None),),), ((None,),)], "s struct<t: struct<a: string, b: string>>")
+    flat = P.flatten_struct(nested, [("s.t.a", "a"), ("s.t.b", "b")])
+    assert [tuple(r) for r in flat.collect()] == [("x", None), (None, None)]
