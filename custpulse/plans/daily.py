@@ -3,14 +3,16 @@
 For a run date it reads the activity delivered the day before, flattens the profile
 envelopes, enriches the activity with them, writes the matched and unmatched
 customer summaries as JSON Lines folders (each replaced), and loads the enriched rows
-into the history table under new keys. The enriched day is checkpointed once and
-feeds all three outputs.
+into the history table under new keys. The enriched day is persisted once and feeds
+all three outputs; it is a deterministic function of the input files, so a lost
+executor only recomputes its share. The key assignment checkpoints its own input.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from custpulse.functions.dates import day_before
@@ -18,7 +20,6 @@ from custpulse.plans.enrichment import DEFAULT_RUN_DATE, activity_of_day, enrich
 from custpulse.plans.history import load_day
 from custpulse.plans.profiles import flatten_envelopes
 from custpulse.plans.summaries import matched_summary, unmatched_summary
-from custpulse.session import reliable_checkpoint
 from custpulse.sources.sinks import write_json_lines
 
 
@@ -29,7 +30,9 @@ def run_daily_job(spark: SparkSession, activity: DataFrame, envelopes: DataFrame
     """Run the whole daily job and return the rows it appended to the history table."""
     day = day_before(run_date)
     profiles = flatten_envelopes(envelopes)
-    enriched = reliable_checkpoint(enrich(activity_of_day(activity, day), profiles))
+    enriched = enrich(activity_of_day(activity, day), profiles).persist(StorageLevel.MEMORY_AND_DISK)
     write_json_lines(matched_summary(enriched), matched_path, summary_files)
     write_json_lines(unmatched_summary(enriched), unmatched_path, summary_files)
-    return load_day(spark, history_path, enriched, day)
+    loaded = load_day(spark, history_path, enriched, day)
+    enriched.unpersist()
+    return loaded

@@ -152,8 +152,7 @@ def incremental_load(spark: SparkSession, history_path: str, activity: DataFrame
                      profiles: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
     """Enrich the day before ``run_date`` and load it into the history table."""
     day = day_before(run_date)
-    enriched = reliable_checkpoint(enrich(activity_of_day(activity, day), profiles))
-    return load_day(spark, history_path, enriched, day)
+    return load_day(spark, history_path, enrich(activity_of_day(activity, day), profiles), day)
 
 
 def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
