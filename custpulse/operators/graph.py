@@ -11,10 +11,14 @@ On convergence every vertex points to the smallest vertex of its component.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, functions as F
 
 from custpulse.session import reliable_checkpoint
 
+LOG = logging.getLogger(__name__)
+
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -53,10 +57,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
         .where(F.col("u") != F.col("v")).distinct())
     previous = _signature(current)
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         current = reliable_checkpoint(_small_star(_large_star(current)))
         signature = _signature(current)
         if signature == previous:
+            LOG.info("connected components converged after %d rounds", round_no + 1)
             break
         previous = signature
     else:

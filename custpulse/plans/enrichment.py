@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custpulse.functions.dates import date_literal, day_before
+from custpulse.functions.money import money_final, money_partial
 from custpulse.functions.text import extract_letters, trim_key
 from custpulse.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, left_join_dimension
 from custpulse.plans.profiles import PROFILE_ROWS_SQL, flatten_envelopes
@@ -158,6 +159,30 @@ def unmatched_reason_breakdown(spark: SparkSession, data_dir: str,
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")))
 
 
+def unmatched_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day: enriched rows, how many stay unmatched and why, and the share
+    of rows and exact spend that is unmatched; a view of profile coverage over time."""
+    activity, profiles = load_inputs(spark, data_dir)
+    dim = profile_dimension(profiles).withColumn("_joined", F.lit(True))
+    joined = left_join_dimension(activity, dim, trim_key("username"), "_pkey")
+    unmatched = F.col("nationality").isNull()
+    total, total_bad = money_partial("amount")
+    lost, lost_bad = money_partial(F.when(unmatched, F.col("amount")))
+    daily = joined.groupBy("activity_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(unmatched).alias("unmatched_rows"),
+        F.count_if(unmatched & F.col("username").isNull()).alias("null_username_rows"),
+        F.count_if(unmatched & F.col("username").isNotNull() & F.col("_joined").isNull())
+        .alias("no_profile_rows"),
+        F.count_if(unmatched & F.col("_joined").isNotNull()).alias("profile_without_nationality_rows"),
+        total.alias("_t"), total_bad.alias("_tb"), lost.alias("_l"), lost_bad.alias("_lb"))
+    return daily.select(
+        "activity_day", "rows", "unmatched_rows", "null_username_rows", "no_profile_rows",
+        "profile_without_nationality_rows",
+        (F.col("unmatched_rows") / F.col("rows")).alias("unmatched_share"),
+        money_final("_t", "_tb").alias("total_spend"),
+        money_final("_l", "_lb").alias("unmatched_spend"))
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their names; tests
 # compare the jobs above with them. The run date is the default one.
@@ -202,3 +227,14 @@ UNMATCHED_REASON_BREAKDOWN_SQL = (
     + "SELECT CASE WHEN username IS NULL THEN 'null_username' WHEN pkey IS NULL THEN 'no_profile'"
       " ELSE 'profile_without_nationality' END AS reason, count(*) AS rows, count(DISTINCT id) AS ids"
       " FROM joined WHERE nationality IS NULL GROUP BY 1")
+
+UNMATCHED_SHARE_TREND_SQL = (
+    f"WITH {PROFILE_ROWS_SQL}, {ENRICHED_ALL_DAYS_SQL} SELECT activity_day, count(*) AS rows, "
+    "count(*) FILTER (WHERE nationality IS NULL) AS unmatched_rows, "
+    "count(*) FILTER (WHERE nationality IS NULL AND username IS NULL) AS null_username_rows, "
+    "count(*) FILTER (WHERE nationality IS NULL AND username IS NOT NULL AND pkey IS NULL) AS no_profile_rows, "
+    "count(*) FILTER (WHERE nationality IS NULL AND pkey IS NOT NULL) AS profile_without_nationality_rows, "
+    "count(*) FILTER (WHERE nationality IS NULL) / count(*) AS unmatched_share, "
+    "CAST(sum(CAST(amount AS DECIMAL(38,12))) AS DECIMAL(18,2)) AS total_spend, "
+    "CAST(sum(CAST(amount AS DECIMAL(38,12))) FILTER (WHERE nationality IS NULL) AS DECIMAL(18,2)) "
+    "AS unmatched_spend FROM joined GROUP BY activity_day")

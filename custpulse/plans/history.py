@@ -41,8 +41,10 @@ def ledger_path(history_path: str) -> str:
 
 
 def create_history(rows: DataFrame, history_path: str) -> None:
-    """Store ``rows`` (history columns) as a new history table."""
-    (rows.select(*HISTORY_COLUMNS).write.mode("overwrite")
+    """Store ``rows`` (history columns) as a new history table, one folder per day.
+    Rows are spread over the tasks by day so each day's files come from few tasks."""
+    parts = rows.sparkSession.sparkContext.defaultParallelism
+    (rows.select(*HISTORY_COLUMNS).repartition(parts, "activity_day").write.mode("overwrite")
      .partitionBy("activity_day").parquet(history_path))
 
 

@@ -226,3 +226,22 @@ def test_enrichment_plan_broadcasts_and_prunes(spark, sf001):
 
 def test_activity_columns_unchanged_by_preview(spark, tiny):
     assert activity.activity_preview(spark, tiny, 5).columns == ACTIVITY_COLUMNS
+
+
+def test_recon_merge_is_idempotent_and_sets_aside_null_ids(spark, scratch):
+    from custpulse.plans import reconcile
+    cols = "id string, name string, email string, city string, balance string, updated_on string"
+    # made-up account rows: repeated ids, a NULL id on each side, a zero-padded id
+    source = spark.createDataFrame([("1", "a", None, "", "1.0", "2026-01-01"), ("1", "a2", None, "x", None, "2026-01-02"),
+                                    (None, "n", None, None, None, "2026-01-03"), ("07", "z", None, None, None, "2026-01-04")], cols)
+    target = spark.createDataFrame([("1", "old", None, None, None, "2025-01-01"), ("7", "keep", None, None, None, "2025-01-02"),
+                                    (None, "tn", None, None, None, "2025-01-03")], cols)
+    path = os.path.join(scratch, "target")
+    reconcile.init_target_table(target, path)
+    once = sorted(map(str, reconcile.merge_into(spark, source, path, os.path.join(scratch, "q")).collect()))
+    twice = sorted(map(str, reconcile.merge_into(spark, source, path, os.path.join(scratch, "q")).collect()))
+    assert once == twice
+    got = sorted(((r.origin, r.id, r.name) for r in spark.read.parquet(path).collect()), key=str)
+    assert got == sorted([("source", "07", "z"), ("source", "1", "a"), ("source", "1", "a2"),
+                          ("target", "7", "keep"), ("target", None, "tn")], key=str)
+    assert [r.name for r in spark.read.parquet(os.path.join(scratch, "q")).collect()] == ["n"]
