@@ -35,9 +35,12 @@ def dense_index(df: DataFrame, order_by: list[str | Column] | None = None,
     staged = df
     groups = list(group_by or [])
     if order_by:
-        keys = [_order_key(c) for c in order_by]
+        # The input position breaks ties, so even a huge group of equal rows spreads
+        # over several range partitions; equal rows may take their numbers in any order.
+        keys = [_order_key(c) for c in order_by] + [F.col("_tie")]
         n = partitions or df.sparkSession.sparkContext.defaultParallelism
-        staged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        staged = (df.withColumn("_tie", F.monotonically_increasing_id())
+                  .repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_tie"))
     elif groups:
         staged = df.sortWithinPartitions(*groups)
     staged = staged.withColumn("_mid", F.monotonically_increasing_id())

@@ -283,3 +283,14 @@ def test_projection_operators(spark):
     nested = spark.createDataFrame([((("x", None),),), ((None,),)], "s struct<t: struct<a: string, b: string>>")
     flat = P.flatten_struct(nested, [("s.t.a", "a"), ("s.t.b", "b")])
     assert [tuple(r) for r in flat.collect()] == [("x", None), (None, None)]
+
+
+def test_dense_index_splits_a_huge_group_of_equal_rows(spark):
+    rows = [(None, "same")] * 3000 + [(i, "x") for i in range(50)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(6)
+    out = dense_index(df, order_by=["a", "b"], partitions=6)
+    per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_task) < 3000
+    got = out.orderBy("index").collect()
+    assert [r["index"] for r in got] == list(range(3050))
+    assert [r.a for r in got[:50]] == list(range(50)) and all(r.a is None for r in got[50:])
