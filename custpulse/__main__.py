@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m custpulse <job> ...`` or ``python -m custpulse <job> ...``.
+"""Command line: ``python -m custpulse <job> ...``, or ``spark-submit --py-files custpulse.zip
+custpulse/__main__.py <job> ...`` on a cluster.
 
 Jobs:
   daily      enrich the day before --run-date, write both summaries, load the history

@@ -57,7 +57,9 @@ def stored_max_id(spark: SparkSession, history_path: str) -> int:
     """Largest stored key, compared as integers; 0 for an empty or missing table."""
     if not path_exists(spark, history_path):
         return 0
-    return int(high_water_mark(spark.read.parquet(history_path).select("id")).first()[0])
+    # An explicit schema also reads a table that so far holds only its ledger.
+    keys = spark.read.schema("id bigint").parquet(history_path)
+    return int(high_water_mark(keys).first()[0])
 
 
 def read_ledger(spark: SparkSession, history_path: str) -> list:
@@ -122,7 +124,7 @@ def write_days(spark: SparkSession, history_path: str, days: list[dt.date], rows
     (keys up to ``base``) that earlier loads stored; other days stay untouched."""
     out = rows.select(*HISTORY_COLUMNS)
     if path_exists(spark, history_path):
-        older = (spark.read.parquet(history_path)
+        older = (spark.read.schema(out.schema).parquet(history_path)
                  .where(F.col("activity_day").isin(days) & (F.col("id") <= base))
                  .select(*HISTORY_COLUMNS))
         if not older.isEmpty():
