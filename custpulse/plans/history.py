@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from custpulse.functions.dates import date_literal, day_before
@@ -201,6 +201,25 @@ def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
     return loaded
 
 
+def load_ledger(spark: SparkSession, history_path: str) -> DataFrame:
+    """Per attempt to load a day into the history table, in order: day, key base, the
+    first and last key it stored, its rows and whether it finished. An attempt
+    finished when the next ledger entry of its day is its 'done' entry; a restart
+    shows as an unfinished attempt followed by another with the same base."""
+    entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(history_path))
+    by_day = Window.partitionBy("activity_day").orderBy("seq")
+    following = (entries.withColumn("_next_status", F.lead("status").over(by_day))
+                 .withColumn("_next_rows", F.lead("rows").over(by_day)))
+    attempts = following.where(F.col("status") == "started")
+    finished = F.coalesce(F.col("_next_status") == F.lit("done"), F.lit(False))
+    rows = F.when(finished, F.col("_next_rows")).otherwise(F.lit(0).cast("bigint"))
+    return attempts.select(
+        F.col("seq").alias("attempt"), "activity_day", "base_id",
+        F.when(finished & (rows > 0), F.col("base_id") + 1).alias("first_id"),
+        F.when(finished & (rows > 0), F.col("base_id") + rows).alias("last_id"),
+        rows.alias("rows"), finished.alias("finished"))
+
+
 # ---------------------------------------------------------------- registered jobs
 
 def history_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from custpulse.functions.dates import date_literal, day_before, timestamp_literal, utc_date
 from custpulse.functions.text import extract_letters, strip_digits, trim_key
 from custpulse.operators.projection import flatten_struct
 from custpulse.schemas import PROFILE_COLUMNS, PROFILE_FIELDS
@@ -130,6 +131,32 @@ def latest_profiles(candidates: DataFrame) -> DataFrame:
     return picked.select("user_username", *[F.col(f"_b.v_{c}").alias(c) for c in value_cols])
 
 
+def refresh_candidates(active_keys: DataFrame, envelopes: DataFrame, as_of,
+                       max_age_days: int = 30) -> DataFrame:
+    """Active profile keys whose most recent profile is older than ``max_age_days`` at
+    ``as_of`` or has no nationality: the users worth fetching again.
+
+    ``active_keys`` has one column ``user_key`` (trimmed usernames seen in activity).
+    The latest profile per key is a partial max over (fetched_at, batch_id, position).
+    """
+    users = explode_users(envelopes, ["batch_id", "fetched_at"])
+    keyed = users.select(extract_letters(F.col("_r.user.username")).alias("user_key"),
+                         "nationality", "batch_id", "fetched_at", F.col("_pos"))
+    latest = (keyed.where(F.col("user_key").isNotNull())
+              .groupBy("user_key").agg(F.max(F.struct("fetched_at", "batch_id", "_pos",
+                                                      "nationality")).alias("_l"),
+                                       F.count(F.lit(1)).alias("profiles")))
+    cutoff = timestamp_literal(as_of) - F.expr(f"INTERVAL {int(max_age_days)} DAYS")
+    joined = active_keys.distinct().join(latest, "user_key")
+    age_days = F.datediff(utc_date(timestamp_literal(as_of)), utc_date(F.col("_l.fetched_at")))
+    return (joined.where((F.col("_l.fetched_at") < cutoff) | F.col("_l.nationality").isNull())
+            .select("user_key", F.col("_l.fetched_at").alias("latest_fetched_at"),
+                    F.col("_l.nationality").alias("latest_nationality"), "profiles",
+                    age_days.alias("age_days"),
+                    F.when(F.col("_l.nationality").isNull(), F.lit("no_nationality"))
+                    .otherwise(F.lit("stale")).alias("reason")))
+
+
 # ---------------------------------------------------------------- registered jobs
 
 def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,3 +283,27 @@ PROFILE_LATEST_BY_USERNAME_SQL = (
     f"WITH {PROFILE_ROWS_SQL} SELECT batch_id, fetched_at, " + ", ".join(PROFILE_COLUMNS)
     + " FROM profile_rows WHERE user_username IS NOT NULL QUALIFY row_number() OVER "
       "(PARTITION BY user_username ORDER BY fetched_at DESC, batch_id DESC, pos DESC) = 1")
+
+
+def profile_refresh_candidates(spark: SparkSession, data_dir: str, run_date="2026-11-16",
+                               max_age_days: int = 30) -> DataFrame:
+    """Profiles to fetch again for the users active the day before ``run_date``."""
+    activity = read_table(spark, data_dir, "web_activity")
+    active = (activity.where(F.col("activity_day") == date_literal(day_before(run_date)))
+              .select(trim_key("username").alias("user_key")).where(F.col("user_key").isNotNull()))
+    return refresh_candidates(active, read_table(spark, data_dir, "profile_batches"),
+                              f"{run_date} 00:00:00", max_age_days)
+
+
+PROFILE_REFRESH_CANDIDATES_SQL = (
+    f"WITH {PROFILE_ROWS_SQL}, keyed AS (SELECT regexp_extract(user_username, '[a-z]+', 0) AS user_key, "
+    "nationality, batch_id, fetched_at, pos FROM profile_rows WHERE user_username IS NOT NULL), "
+    "latest AS (SELECT user_key, count(*) OVER (PARTITION BY user_key) AS profiles, fetched_at, nationality "
+    "FROM keyed QUALIFY row_number() OVER (PARTITION BY user_key ORDER BY fetched_at DESC, batch_id DESC, "
+    "pos DESC) = 1), active AS (SELECT DISTINCT trim(username) AS user_key FROM web_activity "
+    "WHERE activity_day = DATE '2026-11-15' AND username IS NOT NULL) "
+    "SELECT l.user_key, l.fetched_at AS latest_fetched_at, l.nationality AS latest_nationality, l.profiles, "
+    "CAST(DATE '2026-11-16' - CAST(timezone('UTC', l.fetched_at) AS DATE) AS INTEGER) AS age_days, "
+    "CASE WHEN l.nationality IS NULL THEN 'no_nationality' ELSE 'stale' END AS reason "
+    "FROM active a JOIN latest l USING (user_key) "
+    "WHERE l.fetched_at < TIMESTAMPTZ '2026-10-17 00:00:00+00' OR l.nationality IS NULL")
