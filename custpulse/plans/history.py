@@ -42,9 +42,9 @@ def ledger_path(history_path: str) -> str:
 
 def create_history(rows: DataFrame, history_path: str) -> None:
     """Store ``rows`` (history columns) as a new history table, one folder per day.
-    Rows are spread over the tasks by day so each day's files come from few tasks."""
-    parts = rows.sparkSession.sparkContext.defaultParallelism
-    (rows.select(*HISTORY_COLUMNS).repartition(parts, "activity_day").write.mode("overwrite")
+    Rows are clustered by day first (large days split over several tasks), so each
+    day gets few, large files."""
+    (rows.select(*HISTORY_COLUMNS).hint("rebalance", "activity_day").write.mode("overwrite")
      .partitionBy("activity_day").parquet(history_path))
 
 
@@ -189,7 +189,10 @@ def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
     _append_ledger_rows(spark, history_path, [(seq + i, d, base, "started", None)
                                               for i, d in enumerate(pending)])
     selected = activity.where(F.col("activity_day").isin(pending))
-    filled = fill_defaults(enrich(selected, profiles).select(*HISTORY_COLUMNS))
+    # Cluster rows by day (adaptive execution splits large days over several tasks) so
+    # each task numbers and writes few days and each day gets few, large files.
+    filled = (fill_defaults(enrich(selected, profiles).select(*HISTORY_COLUMNS))
+              .hint("rebalance", "activity_day"))
     keyed = continue_keys(filled, "id", base, start=1, group_by=["activity_day"])
     write_days(spark, history_path, pending, keyed, base)
     loaded = read_history(spark, history_path).where(

@@ -28,7 +28,9 @@ def write_partitioned_by_day(df: DataFrame, path: str, day_col: str = "activity_
     """Write ``df`` under ``path`` partitioned by ``day_col``.
 
     Only the day partitions present in ``df`` are replaced (dynamic partition
-    overwrite); other days stay untouched, so one day can be rewritten alone.
+    overwrite); other days stay untouched, so one day can be rewritten alone. Rows are
+    clustered by day before the write, large days split over several tasks by
+    adaptive execution, so each day gets few, large files.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).format(fmt).save(path))
