@@ -23,13 +23,20 @@ def id_ip_counts() -> Column:
 
 
 def customer_summary(rows: DataFrame, group_cols: list[str] | None = None,
-                     ip_first: bool = False) -> DataFrame:
+                     ip_first: bool = False, with_arrays: bool = True) -> DataFrame:
     """Per username (and any extra leading group columns): id_array, ip_array,
-    total_amount and id_ip_counts. ``ip_first`` puts ip_array before id_array."""
+    total_amount and id_ip_counts. ``ip_first`` puts ip_array before id_array.
+
+    The arrays of one customer form one row, so a customer holding a large share of
+    all rows (a shared guest account) makes one very large row; ``with_arrays=False``
+    keeps only the totals and counts, which combine map-side whatever the group size.
+    """
     keys = list(group_cols or []) + ["username"]
     arrays = [collect_values("id").alias("id_array"), collect_values("ip").alias("ip_array")]
     if ip_first:
         arrays.reverse()
+    if not with_arrays:
+        arrays = []
     return rows.groupBy(*keys).agg(*arrays,
                                    exact_money_total("amount").alias("total_amount"),
                                    id_ip_counts().alias("id_ip_counts"))

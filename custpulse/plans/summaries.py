@@ -29,17 +29,18 @@ from custpulse.sources.sinks import read_json_lines, write_json_lines, write_par
 from custpulse.sources.tables import read_table
 
 
-def matched_summary(enriched: DataFrame, by_day: bool = False) -> DataFrame:
+def matched_summary(enriched: DataFrame, by_day: bool = False,
+                    with_arrays: bool = True) -> DataFrame:
     """Per username (and day): id_array, ip_array, total_amount, id_ip_counts."""
     rows = filter_is_not_null(enriched, "nationality")
-    return customer_summary(rows, ["activity_day"] if by_day else None)
+    return customer_summary(rows, ["activity_day"] if by_day else None, with_arrays=with_arrays)
 
 
-def unmatched_summary(enriched: DataFrame) -> DataFrame:
+def unmatched_summary(enriched: DataFrame, with_arrays: bool = True) -> DataFrame:
     """Per username after filling: ip_array, id_array, total_amount, id_ip_counts."""
     rows = filter_is_null(enriched, "nationality")
     filled = fill_defaults(rows.select("username", "ip", "id", "amount"))
-    return customer_summary(filled, ip_first=True)
+    return customer_summary(filled, ip_first=True, with_arrays=with_arrays)
 
 
 def export_summary(spark: SparkSession, summary: DataFrame, path: str, schema,

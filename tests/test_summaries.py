@@ -62,3 +62,12 @@ def test_unmatched_summary_fills_first(spark):
 def test_split_is_exact(spark):
     flagged = enrichment.with_match_flag(_inputs(spark)).collect()
     assert len(flagged) == 8 and sum(r.matched for r in flagged) == 5
+
+
+def test_summaries_without_arrays_keep_totals(spark):
+    enriched = _inputs(spark)
+    full = {r.username: (r.total_amount, tuple(r.id_ip_counts))
+            for r in summaries.matched_summary(enriched).collect()}
+    lean = summaries.matched_summary(enriched, with_arrays=False)
+    assert lean.columns == ["username", "total_amount", "id_ip_counts"]
+    assert {r.username: (r.total_amount, tuple(r.id_ip_counts)) for r in lean.collect()} == full
