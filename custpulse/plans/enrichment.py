@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from custpulse.functions.dates import date_literal, day_before
 from custpulse.functions.money import money_final, money_partial
 from custpulse.functions.text import extract_letters, trim_key
-from custpulse.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, left_join_dimension
+from custpulse.operators.joins import (DEFAULT_HOT_KEY_ROWS, DEFAULT_MAX_BROADCAST_ROWS,
+                                       left_join_dimension)
 from custpulse.plans.profiles import PROFILE_ROWS_SQL, flatten_envelopes
 from custpulse.schemas import ACTIVITY_COLUMNS, ENRICH_PROFILE_COLUMNS, ENRICHED_COLUMNS
 from custpulse.sources.tables import read_table
@@ -46,13 +47,17 @@ def profile_dimension(profiles: DataFrame) -> DataFrame:
 
 
 def enrich(activity: DataFrame, profiles: DataFrame,
-           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+           hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Left-join activity rows to flat profiles on the trimmed username.
 
-    Returns the 8 activity columns then the 24 profile columns, unfilled.
+    Returns the 8 activity columns then the 24 profile columns, unfilled. Profiles
+    beyond ``max_broadcast_rows`` are joined by a shuffle in which usernames with at
+    least ``hot_key_rows`` activity rows are salted.
     """
     joined = left_join_dimension(activity, profile_dimension(profiles), trim_key("username"),
-                                 "_pkey", max_broadcast_rows=max_broadcast_rows)
+                                 "_pkey", max_broadcast_rows=max_broadcast_rows,
+                                 hot_key_rows=hot_key_rows)
     return joined.select(*ENRICHED_COLUMNS)
 
 

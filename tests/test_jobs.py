@@ -245,3 +245,13 @@ def test_recon_merge_is_idempotent_and_sets_aside_null_ids(spark, scratch):
     assert got == sorted([("source", "07", "z"), ("source", "1", "a"), ("source", "1", "a2"),
                           ("target", "7", "keep"), ("target", None, "tn")], key=str)
     assert [r.name for r in spark.read.parquet(os.path.join(scratch, "q")).collect()] == ["n"]
+
+
+def test_salted_shuffle_enrichment_equals_broadcast_on_real_rows(spark, sf001):
+    act, prof = enrichment.load_inputs(spark, sf001)
+    day = enrichment.activity_of_day(act, dt.date(2026, 11, 15))
+    broadcast = enrichment.enrich(day, prof)
+    salted = enrichment.enrich(day, prof, max_broadcast_rows=0, hot_key_rows=50)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_fsalt" in plan and "_dsalt" in plan
+    assert sorted(map(str, salted.collect())) == sorted(map(str, broadcast.collect()))
