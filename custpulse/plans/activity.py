@@ -153,25 +153,22 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
 def ip_account_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usernames clustered by shared client addresses, directly or through chains.
 
-    Vertices are tagged so that every username sorts before every address ('0' and '1'
-    prefixes); the smallest vertex of a component holding a username is then its
-    smallest username.
+    The user-address graph is contracted first: every user of an address is linked
+    to that address's smallest user, which keeps the same components with users as
+    the only vertices. Components then come from the distributed algorithm; the
+    smallest vertex of a component is its smallest username.
     """
     rows = _activity(spark, data_dir).select(nonblank_trimmed("username").alias("_u"), "ip")
     users = rows.where(F.col("_u").isNotNull()).select("_u").distinct()
     links = (rows.where(F.col("_u").isNotNull() & F.col("ip").isNotNull()
-                        & (F.col("ip") != F.lit("unknown")))
-             .select(F.concat(F.lit("0"), F.col("_u")).alias("u"),
-                     F.concat(F.lit("1"), F.col("ip")).alias("v")).distinct())
-    # Each username also links to itself so users without an address stay in the graph.
-    edges = links.unionByName(users.select(F.concat(F.lit("0"), F.col("_u")).alias("u"),
-                                           F.concat(F.lit("0"), F.col("_u")).alias("v")))
-    labels = connected_components(edges)
-    user_labels = (labels.where(F.col("vertex").startswith("0"))
-                   .select(F.expr("substring(vertex, 2)").alias("username"),
-                           F.expr("substring(component, 2)").alias("component")))
-    sizes = user_labels.groupBy("component").agg(F.count(F.lit(1)).alias("users"))
-    return user_labels.join(sizes, "component").select("username", "component", "users")
+                        & (F.col("ip") != F.lit("unknown"))).select("_u", "ip").distinct())
+    first_user = links.groupBy("ip").agg(F.min("_u").alias("_first"))
+    edges = (links.join(first_user, "ip").select(F.col("_u").alias("u"), F.col("_first").alias("v"))
+             # Each username also links to itself so users without an address stay in.
+             .unionByName(users.select(F.col("_u").alias("u"), F.col("_u").alias("v"))))
+    labels = connected_components(edges).select(F.col("vertex").alias("username"), "component")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("users"))
+    return labels.join(sizes, "component").select("username", "component", "users")
 
 
 def stratified_activity_sample(spark: SparkSession, data_dir: str, per_day: int = 100,

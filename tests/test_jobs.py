@@ -255,3 +255,32 @@ def test_salted_shuffle_enrichment_equals_broadcast_on_real_rows(spark, sf001):
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "_fsalt" in plan and "_dsalt" in plan
     assert sorted(map(str, salted.collect())) == sorted(map(str, broadcast.collect()))
+
+
+def test_ip_components_equal_union_find_on_real_rows(spark, tiny):
+    rows = tables.read_table(spark, tiny, "web_activity").select("username", "ip").collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for r in rows:
+        user = r.username.strip(" ") if r.username is not None else ""
+        if not user:
+            continue
+        find(("u", user))
+        if r.ip is not None and r.ip != "unknown":
+            a, b = find(("u", user)), find(("i", r.ip))
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = {}
+    for node in list(parent):
+        if node[0] == "u":
+            members.setdefault(find(node), []).append(node[1])
+    want = {u: (min(group), len(group)) for group in members.values() for u in group}
+    got = {r.username: (r.component, r.users)
+           for r in activity.ip_account_components(spark, tiny).collect()}
+    assert got == want
