@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# A profile row is a few hundred bytes, so this bound keeps a broadcast well under
-# a hundred megabytes.
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+# A full profile row is a few hundred bytes (often less once unused columns are
+# pruned), so this bound keeps a broadcast under about 60 MB per executor.
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
 DEFAULT_SALT_BUCKETS = 32
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 1_000
