@@ -284,3 +284,19 @@ def test_ip_components_equal_union_find_on_real_rows(spark, tiny):
     got = {r.username: (r.component, r.users)
            for r in activity.ip_account_components(spark, tiny).collect()}
     assert got == want
+
+
+def test_json_parse_and_read(spark, scratch):
+    from custpulse.schemas import ENVELOPE_SCHEMA
+    # made-up service documents, one of them cut off
+    docs = spark.createDataFrame([('{"nationality": "NZ", "results": [{"user": {"username": "kiwi1"}}]}',),
+                                  ('{"nationality": "NZ", "res',)], "body string")
+    parsed = files.json_parse(docs, "body", ENVELOPE_SCHEMA).select("doc.nationality", "doc.results").collect()
+    assert parsed[0].nationality == "NZ" and parsed[0].results[0].user.username == "kiwi1"
+    assert parsed[1].nationality is None
+    path = os.path.join(scratch, "docs")
+    docs.limit(1).write.text(path)
+    inferred = files.json_read(spark, path)
+    assert "results" in inferred.columns
+    declared = files.json_read(spark, path, ENVELOPE_SCHEMA)
+    assert declared.first().results[0].user.username == "kiwi1"
