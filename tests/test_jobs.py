@@ -300,3 +300,17 @@ def test_json_parse_and_read(spark, scratch):
     assert "results" in inferred.columns
     declared = files.json_read(spark, path, ENVELOPE_SCHEMA)
     assert declared.first().results[0].user.username == "kiwi1"
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_k_and_sessions_plans_stay_bounded(spark, sf001):
+    top = _plan(activity.top_spenders_per_day(spark, sf001))
+    first_exchange = top.index("Exchange hashpartitioning(activity_day")
+    assert "WindowGroupLimit" in top[first_exchange:]  # a per-task limit below the shuffle
+    sessions = _plan(activity.user_sessions(spark, sf001))
+    window_at = sessions.index("Window [")
+    # the per-user window reads slot summaries: an aggregate sits below it
+    assert "HashAggregate" in sessions[window_at:]
