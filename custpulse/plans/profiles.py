@@ -307,3 +307,26 @@ PROFILE_REFRESH_CANDIDATES_SQL = (
     "CASE WHEN l.nationality IS NULL THEN 'no_nationality' ELSE 'stale' END AS reason "
     "FROM active a JOIN latest l USING (user_key) "
     "WHERE l.fetched_at < TIMESTAMPTZ '2026-10-17 00:00:00+00' OR l.nationality IS NULL")
+
+
+def _json_leaf_sql(source: str, path: str, kind: str) -> str:
+    json_path = "$." + path
+    if kind == "string":
+        return (f"CASE WHEN json_type({source}, '{json_path}') = 'VARCHAR' "
+                f"THEN json_extract_string({source}, '{json_path}') END")
+    return (f"CASE WHEN json_type({source}, '{json_path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN CAST(json_extract({source}, '{json_path}') AS BIGINT) END")
+
+
+RAW_PROFILE_ROWS_SQL = (
+    "raw_bodies AS (SELECT response_id, body FROM api_responses WHERE body IS NOT NULL "
+    "AND json_valid(body) AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT' "
+    "AND (CASE WHEN json_valid(body) THEN json_type(body, '$.results') END) = 'ARRAY'), "
+    "raw_elements AS (SELECT response_id, body, unnest(from_json(json_extract(body, '$.results'), "
+    "'[\"json\"]')) AS u FROM raw_bodies), "
+    "raw_profile_rows AS (SELECT response_id, "
+    + ", ".join(f"{_json_leaf_sql('u' if path.startswith('user.') else 'body', path, kind)} AS {name}"
+                for name, path, kind in PROFILE_FIELDS)
+    + " FROM raw_elements)")
+
+PARSE_PROFILE_RESPONSES_SQL = f"WITH {RAW_PROFILE_ROWS_SQL} SELECT * FROM raw_profile_rows"

@@ -18,11 +18,11 @@ from custpulse.functions.text import trim_key
 from custpulse.operators.aggregates import customer_summary
 from custpulse.operators.nulls import fill_defaults
 from custpulse.operators.projection import filter_is_not_null, filter_is_null
-from custpulse.plans.enrichment import (DEFAULT_RUN_DATE, ENRICHED_ALL_DAYS_SQL,
+from custpulse.plans.enrichment import (DEFAULT_RUN_DATE, ENRICHED_ALL_DAYS_SQL, ENRICHED_DAY_SQL,
                                         PROFILE_ROWS_SQL, WITH_ENRICHED_DAY_SQL, activity_of_day,
                                         enrich, load_inputs)
-from custpulse.plans.profiles import flatten_envelopes, parse_bodies
-from custpulse.schemas import (DAILY_SUMMARY_SCHEMA, MATCHED_SUMMARY_SCHEMA,
+from custpulse.plans.profiles import RAW_PROFILE_ROWS_SQL, flatten_envelopes, parse_bodies
+from custpulse.schemas import (DAILY_SUMMARY_SCHEMA, MATCHED_SUMMARY_SCHEMA, PROFILE_COLUMNS,
                                UNMATCHED_SUMMARY_SCHEMA)
 from custpulse.session import output_path
 from custpulse.sources.sinks import read_json_lines, write_json_lines, write_partitioned_by_day
@@ -153,3 +153,10 @@ SPEND_BY_NATIONALITY_DAY_SQL = (
     "count(*) AS rows, CAST(sum(CAST(amount AS DECIMAL(38,12))) AS DECIMAL(18,2)) AS total_amount, "
     "count(DISTINCT trim(username)) AS users FROM enriched WHERE nationality IS NOT NULL "
     "GROUP BY activity_day, nationality")
+
+MATCHED_SUMMARY_FROM_RAW_RESPONSES_SQL = (
+    "WITH " + PROFILE_ROWS_SQL.replace("profile_rows AS (", "stored_profile_rows AS (", 1)
+    + f", {RAW_PROFILE_ROWS_SQL}, profile_rows AS (SELECT " + ", ".join(PROFILE_COLUMNS)
+    + " FROM stored_profile_rows UNION ALL SELECT " + ", ".join(PROFILE_COLUMNS)
+    + f" FROM raw_profile_rows), {ENRICHED_DAY_SQL} SELECT username, {_SUMMARY_MEASURES_SQL} "
+      "FROM enriched WHERE nationality IS NOT NULL GROUP BY username")
