@@ -247,6 +247,21 @@ def test_recon_merge_is_idempotent_and_sets_aside_null_ids(spark, scratch):
     assert [r.name for r in spark.read.parquet(os.path.join(scratch, "q")).collect()] == ["n"]
 
 
+def test_balance_drift_compares_numbers_of_keys_held_once(spark):
+    from decimal import Decimal
+    from custpulse.plans import reconcile
+    cols = "id string, balance string"
+    # made-up balances: equal numbers spelt differently, a padded value, text, NULLs,
+    # a repeated id and a NULL id
+    source = spark.createDataFrame([("1", "1.50"), ("2", " 10"), ("3", "abc"), ("4", None),
+                                    ("5", "1"), ("5", "2"), (None, "1"), ("6", "-0.005")], cols)
+    target = spark.createDataFrame([("1", "1.5"), ("2", "12.25"), ("3", "1"), ("4", "1"),
+                                    ("5", "9"), (None, "3"), ("6", "0.005")], cols)
+    got = sorted(tuple(r) for r in reconcile.balance_drift(source, target).collect())
+    assert got == [("2", Decimal("10"), Decimal("12.25"), Decimal("2.25")),
+                   ("6", Decimal("-0.005"), Decimal("0.005"), Decimal("0.01"))]
+
+
 def test_salted_shuffle_enrichment_equals_broadcast_on_real_rows(spark, sf001):
     act, prof = enrichment.load_inputs(spark, sf001)
     day = enrichment.activity_of_day(act, dt.date(2026, 11, 15))
