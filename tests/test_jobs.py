@@ -329,3 +329,54 @@ def test_top_k_and_sessions_plans_stay_bounded(spark, sf001):
     window_at = sessions.index("Window [")
     # the per-user window reads slot summaries: an aggregate sits below it
     assert "HashAggregate" in sessions[window_at:]
+
+
+def _levenshtein(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        prev, row[0] = row[0], i
+        for j, cb in enumerate(b, 1):
+            prev, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, prev + (ca != cb))
+    return row[-1]
+
+
+def test_fuzzy_matches_equal_brute_force_over_all_pairs(spark):
+    import re
+    import unicodedata
+    from custpulse.plans.fuzzy import fuzzy_matches
+    # made-up usernames: full-width letters, accents, tabs, case, digits only, blank,
+    # NULL, a repeated name and a profile username shared by two profiles
+    names = ["ＢｏｂＳｍｉｔｈ", "  josé7\t", "JOSE", "bob", "bob", "12345", "   ", None, "zed"]
+    profile_rows = [("bobsmith1", "NZ"), ("bobsmith1", "AU"), ("jose", "ES"), ("jose99", None),
+                    ("bob", "US"), ("Bobby", "GB"), ("x1", "FR")]
+    unmatched = spark.createDataFrame([(n,) for n in names], "username string")
+    dim = spark.createDataFrame(profile_rows, "user_username string, nationality string")
+    got = fuzzy_matches(unmatched, dim).collect()
+
+    def fold(v):
+        t = unicodedata.normalize("NFKD", unicodedata.normalize("NFKC", v))
+        return "".join(ch for ch in t if not unicodedata.combining(ch)).casefold().strip()
+
+    def key(v):
+        m = re.search("[a-z]+", v)
+        return m.group(0) if m else ""
+
+    want = []
+    for name in {n for n in names if n is not None}:
+        folded = fold(name)
+        k = key(folded)
+        if not k:
+            continue
+        for user, nat in profile_rows:
+            if key(user) == k:
+                want.append((name, k, user, nat, _levenshtein(folded, re.sub("[0-9]", "", user).lower())))
+    assert len(want) > 5
+    assert sorted(((r.username, r.match_key, r.user_username, r.nationality, r.distance) for r in got),
+                  key=str) == sorted(want, key=str)
+    by_name: dict = {}
+    for r in got:
+        by_name.setdefault(r.username, []).append((r.rank, r.distance, r.user_username))
+    for ranked in by_name.values():
+        ranked.sort()
+        assert [r for r, _, _ in ranked] == list(range(1, len(ranked) + 1))
+        assert [(d, u) for _, d, u in ranked] == sorted((d, u) for _, d, u in ranked)
