@@ -380,3 +380,41 @@ def test_fuzzy_matches_equal_brute_force_over_all_pairs(spark):
         ranked.sort()
         assert [r for r, _, _ in ranked] == list(range(1, len(ranked) + 1))
         assert [(d, u) for _, d, u in ranked] == sorted((d, u) for _, d, u in ranked)
+
+
+def test_customer_features_equal_direct_computation(spark):
+    import math
+    from custpulse.plans.segments import customer_features
+    d1, d2 = dt.date(2026, 11, 1), dt.date(2026, 11, 2)
+    # made-up activity: padded and blank names, NULL name, NaN, NULL and negative amounts
+    rows = [(" ann ", d1, 10.0), ("ann", d1, -4.0), ("ann", d2, float("nan")), ("ann", d2, None),
+            ("bo", d1, 5.5), ("bo", d1, 0.0), ("  ", d1, 3.0), (None, d2, 1.0), ("cy", d2, None)]
+    df = spark.createDataFrame(rows, "username string, activity_day date, amount double")
+    got = {r.username: r for r in customer_features(df).collect()}
+    assert set(got) == {"ann", "bo", "cy"}
+    for user in got:
+        own = [(d, a) for n, d, a in rows if n is not None and n.strip() == user]
+        days = {d for d, _ in own}
+        spend = sum(a for _, a in own if a is not None and not math.isnan(a))
+        refunds = sum(1 for _, a in own if a is not None and a < 0)
+        r = got[user]
+        assert (r.active_days, r.events) == (len(days), len(own))
+        assert r.total_spend == pytest.approx(spend)
+        assert r.events_per_day == pytest.approx(len(own) / len(days))
+        assert r.spend_per_day == pytest.approx(spend / len(days))
+        assert r.refund_share == pytest.approx(refunds / len(own))
+        assert r.log_total_spend == pytest.approx(math.copysign(math.log1p(abs(spend)), spend))
+
+
+def test_spend_segments_recover_planted_groups_in_spend_order(spark):
+    from custpulse.plans.segments import customer_features, spend_segments
+    days = [dt.date(2026, 11, 1) + dt.timedelta(days=i) for i in range(3)]
+    # made-up customers in three spend levels, 20 each, with small variations
+    levels = {"low": 2.0, "mid": 200.0, "high": 20000.0}
+    rows = [(f"{level}{i}", day, base * (1 + 0.01 * ((i + j) % 5)))
+            for level, base in levels.items() for i in range(20) for j, day in enumerate(days)]
+    df = spark.createDataFrame(rows, "username string, activity_day date, amount double")
+    segments = {r.username: r.segment for r in spend_segments(customer_features(df), k=3).collect()}
+    assert len(segments) == 60
+    for rank, level in enumerate(["low", "mid", "high"]):
+        assert {s for u, s in segments.items() if u.startswith(level)} == {rank}
