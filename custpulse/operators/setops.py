@@ -60,12 +60,24 @@ def rows_with_absent_keys(left: DataFrame, right: DataFrame, key: str,
 def unique_pair_differences(left: DataFrame, right: DataFrame, key: str,
                             compare: list[str]) -> DataFrame:
     """For keys present exactly once on each side: (key, changed) where ``changed``
-    lists, in ``compare`` order, the columns whose values differ (NULL equals NULL)."""
-    counts = key_counts(left, right, key)
-    once = counts.where((F.col("m") == 1) & (F.col("n") == 1) & F.col(key).isNotNull()).select(key)
-    l = left.join(once, key, "left_semi").select(key, *[F.col(c).alias(f"l_{c}") for c in compare])
-    r = right.join(once, key, "left_semi").select(key, *[F.col(c).alias(f"r_{c}") for c in compare])
-    pairs = l.join(r, key)
-    flags = F.array(*[F.when(~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}")), F.lit(c)) for c in compare])
+    lists, in ``compare`` order, the columns whose values differ (NULL equals NULL).
+
+    Both sides go through one aggregation by key (partial aggregation before the
+    shuffle) that counts each side's rows and keeps each side's compared values as a
+    struct; where a side has one row, that struct is its row. The compared columns
+    must have the same types on both sides.
+    """
+    def tagged(df: DataFrame, is_left: bool) -> DataFrame:
+        values = F.struct(*[F.col(c) for c in compare])
+        none = F.when(F.lit(False), values)
+        return df.where(F.col(key).isNotNull()).select(
+            F.col(key), F.lit(1 if is_left else 0).alias("_l"), F.lit(0 if is_left else 1).alias("_r"),
+            (values if is_left else none).alias("_lv"), (none if is_left else values).alias("_rv"))
+
+    per_key = tagged(left, True).unionByName(tagged(right, False)).groupBy(key).agg(
+        F.sum("_l").alias("_m"), F.sum("_r").alias("_n"),
+        F.first("_lv", ignorenulls=True).alias("_lv"), F.first("_rv", ignorenulls=True).alias("_rv"))
+    pairs = per_key.where((F.col("_m") == 1) & (F.col("_n") == 1))
+    flags = F.array(*[F.when(~F.col("_lv")[c].eqNullSafe(F.col("_rv")[c]), F.lit(c)) for c in compare])
     changed = F.filter(flags, lambda x: x.isNotNull())
     return pairs.select(key, changed.alias("changed")).where(F.size("changed") > 0)

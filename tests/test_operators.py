@@ -294,3 +294,17 @@ def test_dense_index_splits_a_huge_group_of_equal_rows(spark):
     got = out.orderBy("index").collect()
     assert [r["index"] for r in got] == list(range(3050))
     assert [r.a for r in got[:50]] == list(range(50)) and all(r.a is None for r in got[50:])
+
+
+def test_unique_pair_differences_on_odd_rows(spark):
+    from custpulse.operators.setops import unique_pair_differences
+    cols = "id string, a string, b string, c string"
+    # made-up rows: NULL equal to NULL, a key repeated on one side, a NULL key, a key
+    # on one side only, and several changed columns
+    left = spark.createDataFrame([("1", None, "x", "y"), ("2", "p", "q", "r"), ("3", "s", "t", "u"),
+                                  ("3", "s", "t", "u"), (None, "a", "b", "c"), ("4", "same", None, None),
+                                  ("5", "only", "left", None)], cols)
+    right = spark.createDataFrame([("1", None, "x", "z"), ("2", "P", "q", None), ("3", "s", "t", "v"),
+                                   (None, "z", "z", "z"), ("4", "same", None, None)], cols)
+    got = sorted((r.id, r.changed) for r in unique_pair_differences(left, right, "id", ["a", "b", "c"]).collect())
+    assert got == [("1", ["c"]), ("2", ["a", "c"])]
