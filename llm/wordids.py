@@ -11,26 +11,36 @@ import numpy as np
 #: ASCII punctuation (without the apostrophe of contractions) and what lies between them.
 _CHUNK = re.compile(r"[!-&(-/:-@\[-`{-~]+|[^ \n!-&(-/:-@\[-`{-~]+")
 _ODD = re.compile(r"[^\x00-\x7f\w]")
-_CACHED = 500_000
+#: Words kept by a worker; when it is full, only the first ones stay, which are the common ones.
+_CACHED, _COMMON = 900_000, 300_000
 
 
 class WordIds(dict):
     """Maps a chunk of text to its token ids as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that drop white space and split words from punctuation. The cache is
-    emptied at a fixed size, so a worker's memory doesn't grow with the vocabulary."""
+    For byte-level BPE tokenizers that lower-case, drop white space and split words from
+    punctuation. The cache has a fixed size, so a worker's memory doesn't grow with the
+    vocabulary."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        if chunk.isalpha() and chunk == chunk.lower() and unicodedata.is_normalized("NFC", chunk):
+            # A word of letters is one piece for the model.
+            word = chunk if chunk.isascii() else self.bytes.pre_tokenize_str(chunk)[0][0]
+            ids = [t.id for t in self.model.tokenize(word)]
+        else:
+            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
         if len(self) >= _CACHED:
-            self.clear()
-        self[chunk] = ids
-        return ids
+            for old in list(self)[_COMMON:]:
+                del self[old]
+        self[chunk] = found = np.array(ids, "<u4").tobytes()
+        return found
 
     def encode(self, text: str) -> bytes:
         plain = "<|" not in text and "'" not in text and (
