@@ -12,8 +12,8 @@ from pyspark.sql import Column, functions as F
 
 from custpulse.functions.text import ColumnOrName, _col
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_int(c: ColumnOrName, type_name: str = "int") -> Column:
@@ -23,6 +23,7 @@ def parse_int(c: ColumnOrName, type_name: str = "int") -> Column:
 
 
 def parse_double(c: ColumnOrName) -> Column:
-    """Text to DOUBLE; NULL unless a plain decimal number."""
+    """Text to DOUBLE; NULL unless a plain decimal number that a double can hold."""
     v = _col(c)
-    return F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
+    number = v.try_cast("double")
+    return F.when(v.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)

@@ -23,7 +23,8 @@ from custpulse.operators.indexing import continue_keys
 from custpulse.operators.nulls import fill_defaults
 from custpulse.plans.enrichment import DEFAULT_RUN_DATE, activity_of_day, enrich
 from custpulse.schemas import ENRICHED_COLUMNS
-from custpulse.session import path_exists, reliable_checkpoint
+from custpulse.session import path_exists, reliable_checkpoint, run_folder
+from custpulse.sources.catalog import table_append, table_scan_sql
 from custpulse.sources.tables import read_table
 
 HISTORY_COLUMNS = list(ENRICHED_COLUMNS)
@@ -70,14 +71,10 @@ def read_ledger(spark: SparkSession, history_path: str) -> list:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).orderBy("seq").collect()
 
 
-def _append_ledger_rows(spark: SparkSession, history_path: str, rows: list[tuple]) -> None:
-    entries = spark.createDataFrame(rows, LEDGER_SCHEMA)
-    entries.coalesce(1).write.mode("append").parquet(ledger_path(history_path))
-
-
 def _append_ledger(spark: SparkSession, history_path: str, seq: int, day: dt.date,
                    base: int, status: str, rows: int | None) -> None:
-    _append_ledger_rows(spark, history_path, [(seq, day, base, status, rows)])
+    entries = spark.createDataFrame([(seq, day, base, status, rows)], LEDGER_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(ledger_path(history_path))
 
 
 def day_status(spark: SparkSession, history_path: str) -> dict[dt.date, str]:
@@ -95,16 +92,23 @@ def begin_load(spark: SparkSession, history_path: str, day: dt.date) -> int:
     so a restarted load gets the same keys; otherwise the base is the stored maximum.
     """
     entries = read_ledger(spark, history_path)
-    seq = (entries[-1]["seq"] + 1) if entries else 1
-    last = entries[-1] if entries else None
-    if last is not None and last["activity_day"] == day:
-        base = int(last["base_id"])
-    else:
-        base = stored_max_id(spark, history_path)
-    _append_ledger(spark, history_path, seq, day, base, "started", None)
+    base = _key_base(spark, history_path, entries, day)
+    _append_ledger(spark, history_path, _next_seq(entries), day, base, "started", None)
     return base
 
 
+def _key_base(spark: SparkSession, history_path: str, entries: list, day: dt.date) -> int:
+    if entries and entries[-1]["activity_day"] == day:
+        return int(entries[-1]["base_id"])
+    return stored_max_id(spark, history_path)
+
+
+def first_base(entries: list, day: dt.date, base: int) -> int:
+    """The key base of the first recorded load of ``day``, or ``base``: the day's rows with
+    larger keys come from loads that a new one replaces, whatever was loaded between."""
+    return next((int(e["base_id"]) for e in entries if e["activity_day"] == day), base)
+
+
 def keyed_rows(enriched: DataFrame, base: int, start: int = 1) -> DataFrame:
     """Fill NULLs ('NA', 0; NaN to 0) and give the rows keys base+start, base+start+1, ..."""
     filled = fill_defaults(enriched.select(*HISTORY_COLUMNS))
@@ -112,20 +116,13 @@ def keyed_rows(enriched: DataFrame, base: int, start: int = 1) -> DataFrame:
 
 
 def write_day(spark: SparkSession, history_path: str, day: dt.date, rows: DataFrame,
-              base: int) -> None:
-    """Replace the partition of ``day`` with ``rows`` plus the day's older rows
-    (keys up to ``base``) that earlier loads stored."""
-    write_days(spark, history_path, [day], rows, base)
-
-
-def write_days(spark: SparkSession, history_path: str, days: list[dt.date], rows: DataFrame,
-               base: int) -> None:
-    """Replace the partitions of ``days`` with ``rows`` plus those days' older rows
-    (keys up to ``base``) that earlier loads stored; other days stay untouched."""
+              older_than: int) -> None:
+    """Replace the partition of ``day`` with ``rows`` plus the day's rows with keys up to
+    ``older_than``, which no recorded load stored; other days stay untouched."""
     out = rows.select(*HISTORY_COLUMNS)
     if path_exists(spark, history_path):
         older = (spark.read.schema(out.schema).parquet(history_path)
-                 .where(F.col("activity_day").isin(days) & (F.col("id") <= base))
+                 .where((F.col("activity_day") == date_literal(day)) & (F.col("id") <= older_than))
                  .select(*HISTORY_COLUMNS))
         if not older.isEmpty():
             out = reliable_checkpoint(older).unionByName(out)
@@ -139,16 +136,15 @@ def load_day(spark: SparkSession, history_path: str, enriched: DataFrame,
     of this load. Safe to rerun after a stop at any point."""
     base = begin_load(spark, history_path, day)
     rows = keyed_rows(enriched, base, start)
-    write_day(spark, history_path, day, rows, base)
+    entries = read_ledger(spark, history_path)
+    write_day(spark, history_path, day, rows, first_base(entries, day, base))
     loaded = read_history(spark, history_path).where(
         (F.col("activity_day") == date_literal(day)) & (F.col("id") > base))
-    _append_ledger(spark, history_path, _next_seq(spark, history_path), day, base, "done",
-                   loaded.count())
+    _append_ledger(spark, history_path, _next_seq(entries), day, base, "done", loaded.count())
     return loaded
 
 
-def _next_seq(spark: SparkSession, history_path: str) -> int:
-    entries = read_ledger(spark, history_path)
+def _next_seq(entries: list) -> int:
     return (entries[-1]["seq"] + 1) if entries else 1
 
 
@@ -163,45 +159,49 @@ def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
              profiles: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
     """Load the activity days in ascending order as consecutive daily loads.
 
-    Each day gets its own ledger entries and one contiguous block of keys directly
-    after the previous day's block. The days are enriched, keyed and written in one
-    pass (a per-day grouped index needs no shuffle, and one dynamic partition
-    overwrite replaces exactly the loaded days), so a month costs one scan of the
-    activity instead of thirty. Days already loaded completely are skipped; after a
-    stop the backfill resumes at the first day not fully loaded, reusing the key
-    base it recorded. Returns the rows of the days loaded by this call.
+    Enriching and numbering all pending days is one pass, kept as a staging table with one
+    folder per day; each day then takes the block of keys directly after the previous
+    day's and is written and recorded by itself. After a stop the backfill resumes at the
+    first day not fully loaded, and days already loaded are not written again. Returns
+    the rows of the days loaded by this call.
     """
     if days is None:
         # One row per delivery day: a small, bounded list.
-        days = [r[0] for r in activity.select("activity_day").distinct().orderBy("activity_day").collect()]
-    status = day_status(spark, history_path)
+        days = [r[0] for r in activity.select("activity_day").distinct().collect()]
+    entries = read_ledger(spark, history_path)
+    status = {e["activity_day"]: e["status"] for e in entries}
     pending = sorted(d for d in days if status.get(d) != "done")
     if not pending:
         return read_history(spark, history_path).limit(0)
-    entries = read_ledger(spark, history_path)
-    started = {e["activity_day"]: int(e["base_id"]) for e in entries if e["status"] == "started"}
-    resumed = [started.get(d) for d in pending]
-    if all(b is not None for b in resumed) and len(set(resumed)) == 1:
-        base = resumed[0]
-    else:
-        base = stored_max_id(spark, history_path)
-    seq = (entries[-1]["seq"] + 1) if entries else 1
-    _append_ledger_rows(spark, history_path, [(seq + i, d, base, "started", None)
-                                              for i, d in enumerate(pending)])
+    start = base = _key_base(spark, history_path, entries, pending[0])
     selected = activity.where(F.col("activity_day").isin(pending))
     # Cluster rows by day (adaptive execution splits large days over several tasks) so
     # each task numbers and writes few days and each day gets few, large files.
     filled = (fill_defaults(enrich(selected, profiles).select(*HISTORY_COLUMNS))
               .hint("rebalance", "activity_day"))
     keyed = continue_keys(filled, "id", base, start=1, group_by=["activity_day"])
-    write_days(spark, history_path, pending, keyed, base)
-    loaded = read_history(spark, history_path).where(
-        F.col("activity_day").isin(pending) & (F.col("id") > base))
-    counts = {r[0]: int(r[1]) for r in loaded.groupBy("activity_day").count().collect()}
-    seq += len(pending)
-    _append_ledger_rows(spark, history_path, [(seq + i, d, base, "done", counts.get(d, 0))
-                                              for i, d in enumerate(pending)])
-    return loaded
+    staging = run_folder(spark, "backfill")
+    keyed.write.partitionBy("activity_day").parquet(staging)
+    staged = spark.read.schema(keyed.schema).parquet(staging)
+    counts = {r[0]: int(r[1]) for r in staged.groupBy("activity_day").count().collect()}
+    seq = _next_seq(entries)
+    for day in pending:
+        n = counts.get(day, 0)
+        _append_ledger(spark, history_path, seq, day, base, "started", None)
+        write_day(spark, history_path, day, staged.where(F.col("activity_day") == date_literal(day)),
+                  first_base(entries, day, base))
+        _append_ledger(spark, history_path, seq + 1, day, base, "done", n)
+        seq, base = seq + 2, base + n
+    return read_history(spark, history_path).where(F.col("activity_day").isin(pending) & (F.col("id") > start))
+
+
+def load_into_catalog(spark: SparkSession, table: str, enriched: DataFrame) -> DataFrame:
+    """Append enriched rows to the history kept as catalog table ``table`` (a qualified
+    name) under keys after its largest, and return the whole table by that name. The
+    largest key is fixed once, before writing; columns match by name."""
+    base = int(high_water_mark(table_scan_sql(spark, table)).first()[0])
+    table_append(keyed_rows(enriched, base), table)
+    return table_scan_sql(spark, table).select(*HISTORY_COLUMNS)
 
 
 def load_ledger(spark: SparkSession, history_path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from custpulse.functions.dates import date_literal, day_before, timestamp_litera
 from custpulse.functions.text import extract_letters, strip_digits, trim_key
 from custpulse.operators.projection import flatten_struct
 from custpulse.schemas import PROFILE_COLUMNS, PROFILE_FIELDS
-from custpulse.session import dataset_tag, output_path, path_exists
+from custpulse.session import dataset_tag, output_path, path_exists, run_folder
 from custpulse.sources.tables import read_table
 
 
@@ -205,7 +205,7 @@ def parse_profile_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile rows from raw service response bodies; failures are quarantined."""
     responses = read_table(spark, data_dir, "api_responses")
     return parse_profile_responses_to(
-        spark, responses, output_path(spark, "profile_response_quarantine"))
+        spark, responses, run_folder(spark, "profile-response-quarantine"))
 
 
 def merge_profile_dimension(spark: SparkSession, envelopes: DataFrame, table_path: str) -> DataFrame:

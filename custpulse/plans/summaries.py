@@ -24,7 +24,7 @@ from custpulse.plans.enrichment import (DEFAULT_RUN_DATE, ENRICHED_ALL_DAYS_SQL,
 from custpulse.plans.profiles import RAW_PROFILE_ROWS_SQL, flatten_envelopes, parse_bodies
 from custpulse.schemas import (DAILY_SUMMARY_SCHEMA, MATCHED_SUMMARY_SCHEMA, PROFILE_COLUMNS,
                                UNMATCHED_SUMMARY_SCHEMA)
-from custpulse.session import output_path
+from custpulse.session import run_folder
 from custpulse.sources.sinks import read_json_lines, write_json_lines, write_partitioned_by_day
 from custpulse.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def matched_customer_summary(spark: SparkSession, data_dir: str,
                              out_path: str | None = None) -> DataFrame:
     """Matched customers of the day before ``run_date``, written as JSON Lines."""
     summary = matched_summary(_day_enriched(spark, data_dir, run_date))
-    path = out_path or output_path(spark, "matched_customer_summary")
+    path = out_path or run_folder(spark, "matched_customer_summary")
     return export_summary(spark, summary, path, MATCHED_SUMMARY_SCHEMA)
 
 
@@ -71,7 +71,7 @@ def unmatched_customer_summary(spark: SparkSession, data_dir: str,
                                out_path: str | None = None) -> DataFrame:
     """Unmatched customers of the day before ``run_date``, written as JSON Lines."""
     summary = unmatched_summary(_day_enriched(spark, data_dir, run_date))
-    path = out_path or output_path(spark, "unmatched_customer_summary")
+    path = out_path or run_folder(spark, "unmatched_customer_summary")
     return export_summary(spark, summary, path, UNMATCHED_SUMMARY_SCHEMA)
 
 
@@ -81,17 +81,18 @@ def summary_json_export(spark: SparkSession, data_dir: str,
     """The matched summary written to a JSON Lines folder with ``files`` part files
     and read back with the summary schema."""
     summary = matched_summary(_day_enriched(spark, data_dir, run_date))
-    path = out_path or output_path(spark, "summary_json_export")
+    path = out_path or run_folder(spark, "summary_json_export")
     return export_summary(spark, summary, path, MATCHED_SUMMARY_SCHEMA, files)
 
 
 def daily_customer_summary_all_days(spark: SparkSession, data_dir: str,
                                     out_path: str | None = None) -> DataFrame:
-    """Matched summaries of every activity day, written partitioned by day."""
+    """Matched summaries of every activity day, written partitioned by day; days that
+    an earlier run left in ``out_path`` are replaced too."""
     activity, profiles = load_inputs(spark, data_dir)
     summary = matched_summary(enrich(activity, profiles), by_day=True)
-    path = out_path or output_path(spark, "daily_customer_summary")
-    write_partitioned_by_day(summary, path)
+    path = out_path or run_folder(spark, "daily_customer_summary")
+    write_partitioned_by_day(summary, path, other_days="replace")
     stored = spark.read.parquet(path)
     return stored.select(*[f.name for f in DAILY_SUMMARY_SCHEMA.fields])
 
@@ -114,10 +115,10 @@ def matched_summary_from_raw_responses(spark: SparkSession, data_dir: str,
     activity = read_table(spark, data_dir, "web_activity")
     stored = flatten_envelopes(read_table(spark, data_dir, "profile_batches"))
     parsed, quarantine = parse_bodies(read_table(spark, data_dir, "api_responses"))
-    quarantine.write.mode("overwrite").parquet(output_path(spark, "raw_response_quarantine"))
+    quarantine.write.mode("overwrite").parquet(run_folder(spark, "raw_response_quarantine"))
     profiles = stored.unionByName(parsed.drop("response_id"))
     summary = matched_summary(enrich(activity_of_day(activity, day_before(run_date)), profiles))
-    path = out_path or output_path(spark, "matched_summary_from_raw_responses")
+    path = out_path or run_folder(spark, "matched_summary_from_raw_responses")
     return export_summary(spark, summary, path, MATCHED_SUMMARY_SCHEMA)
 
 

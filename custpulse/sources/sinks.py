@@ -24,13 +24,15 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def write_partitioned_by_day(df: DataFrame, path: str, day_col: str = "activity_day",
-                             fmt: str = "parquet") -> None:
+                             fmt: str = "parquet", other_days: str = "keep") -> None:
     """Write ``df`` under ``path`` partitioned by ``day_col``.
 
     Only the day partitions present in ``df`` are replaced (dynamic partition
-    overwrite); other days stay untouched, so one day can be rewritten alone. Rows are
+    overwrite); other days stay untouched, so one day can be rewritten alone. With
+    ``other_days="replace"`` the whole folder is replaced instead. Rows are
     clustered by day before the write, large days split over several tasks by
     adaptive execution, so each day gets few, large files.
     """
-    (df.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    mode = "static" if other_days == "replace" else "dynamic"
+    (df.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(day_col).format(fmt).save(path))

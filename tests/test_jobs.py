@@ -125,6 +125,56 @@ def test_incremental_load_keys_continue_and_rerun_replaces(spark, scratch, tiny)
     assert older.count() == tables.read_table(spark, tiny, "cust_history").count()
 
 
+def test_history_loads_in_any_order_store_each_row_once(spark, scratch, tiny):
+    path = os.path.join(scratch, "history")
+    history.create_history(tables.read_table(spark, tiny, "cust_history"), path)
+    m = history.stored_max_id(spark, path)
+    act, prof = enrichment.load_inputs(spark, tiny)
+    days = [dt.date(2026, 11, d) for d in (3, 4, 5, 6)]
+    # A backfill that stops in its second day, a daily load, and the backfill again.
+    history.backfill(spark, path, act, prof, days=days[:1])
+    base = history.begin_load(spark, path, days[1])
+    part = history.keyed_rows(enrichment.enrich(act.where(F.col("activity_day") == F.lit(days[1])), prof), base)
+    part.where("id % 2 = 0").write.mode("append").partitionBy("activity_day").parquet(path)
+    history.incremental_load(spark, path, act, prof, "2026-11-07")
+    history.backfill(spark, path, act, prof, days=days)
+    # The first day again, after others.
+    history.incremental_load(spark, path, act, prof, "2026-11-04")
+    stored = history.read_history(spark, path).where(F.col("id") > m)
+    want = enrichment.enrich(act.where(F.col("activity_day").isin(days)), prof).groupBy("activity_day").count()
+    assert sorted(stored.groupBy("activity_day").count().collect()) == sorted(want.collect())
+    assert stored.select("id").distinct().count() == stored.count()
+    done = [e["activity_day"] for e in history.read_ledger(spark, path) if e["status"] == "done"]
+    assert sorted(done) == sorted([days[0], *days])
+
+
+def test_numbers_out_of_range_or_with_a_line_feed_are_missing(spark):
+    from custpulse.functions.parse import parse_double, parse_int
+    df = spark.createDataFrame([("1e999",), ("12\n",), ("-1e999",), ("1.5",), ("12",)], "v string")
+    assert [tuple(r) for r in df.select(parse_double("v"), parse_int("v")).collect()] == [
+        (None, None), (None, None), (None, None), (1.5, None), (12.0, 12)]
+
+
+def test_all_days_summary_has_only_the_days_of_its_input(spark, scratch, tiny):
+    few = os.path.join(scratch, "few")
+    tables.read_table(spark, tiny, "profile_batches").write.parquet(few + "/profile_batches.parquet")
+    tables.read_table(spark, tiny, "web_activity").where("activity_day < '2026-11-06'").write.parquet(
+        few + "/web_activity.parquet")
+    out = os.path.join(scratch, "out")
+    first = summaries.daily_customer_summary_all_days(spark, tiny)
+    summaries.daily_customer_summary_all_days(spark, tiny, out)
+    assert summaries.daily_customer_summary_all_days(spark, few, out).select("activity_day").distinct().count() == 5
+    assert first.select("activity_day").distinct().count() == 30
+
+
+def test_delimited_files_keep_every_value(spark, scratch):
+    from custpulse.sources.files import csv_scan_header, csv_write_exact
+    rows = [(" 1 ", None), ("", 'a "b", c'), ("x\ny", ""), (None, "\\"), ("00", "é,")]
+    csv_write_exact(spark.createDataFrame(rows, "a string, b string"), scratch + "/f")
+    assert sorted(map(str, csv_scan_header(spark, scratch + "/f", exact=True).collect())) == sorted(
+        map(str, spark.createDataFrame(rows, "a string, b string").collect()))
+
+
 def test_backfill_gives_contiguous_day_blocks_and_resumes(spark, scratch, tiny):
     path = os.path.join(scratch, "history")
     history.create_history(tables.read_table(spark, tiny, "cust_history"), path)
