@@ -10,10 +10,10 @@ language is the one that most of its words have.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custpulse.sources.tables import read_table
 from llm.common import map_rows
@@ -212,9 +212,14 @@ def fit_languages(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, id_col
     ids; rows without a label or text teach nothing. Labels must be few."""
     known = labelled.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.select("id", "label").withColumn("turn", turn).where(F.col("turn") <= per_label)
-    rows = known.join(F.broadcast(chosen.select("id", "label").distinct()), ["id", "label"]).select("text", "label")
+    labels = [r.label for r in known.select("label").distinct().collect()]
+    # The first by hash of each label: every task hands on no more than that many.
+    picks = [known.select("id", "label").where(F.col("label") == x).orderBy(F.xxhash64("id"), "id").limit(per_label)
+             for x in labels]
+    if not picks:
+        return LanguageModel([])
+    chosen = reduce(DataFrame.union, picks)
+    rows = known.join(F.broadcast(chosen.distinct()), ["id", "label"]).select("text", "label")
     return LanguageModel(sorted((r.text, r.label) for r in rows.collect() if r.text))
 
 
