@@ -17,7 +17,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custpulse.sources.tables import read_table
-from llm.common import map_rows
+from llm.common import map_rows, staged
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|style|aria-hidden|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -229,14 +229,17 @@ def _votes(rows: dict) -> dict:
 def host_templates(pages: DataFrame) -> DataFrame:
     """(host, outline, template) from ``pages`` (host, html): each host's reference page and
     the nodes there, with a hash of their text, that are the same on nearly all its pages."""
-    seen = map_rows(pages, "host string, outline string, slots map<int, long>, longest long", _outlines)
-    ref = seen.groupBy("host").agg(F.min_by(F.struct("outline", "slots", "longest"),
-                                            F.struct(F.xxhash64("outline", "longest"), "longest")).alias("ref"))
+    seen = staged(map_rows(pages, "host string, outline string, slots map<int, long>, longest long", _outlines),
+                  "outlines")
+    # Tables of a row per host are stored, so that joins on a host with very many pages are
+    # free to split them.
+    ref = staged(seen.groupBy("host").agg(F.min_by(F.struct("outline", "slots", "longest"), F.struct(
+        F.xxhash64("outline", "longest"), "longest")).alias("ref")), "reference-pages")
     voted = map_rows(seen.join(ref, "host"), "host string, slot int, text long, same long", _votes)
     constant = (voted.groupBy("host", "slot", "text").agg(F.count("*").alias("n"), F.sum("same").alias("same"))
                 .where((F.col("n") >= LEAST_PAGES) & (F.col("same") >= SHARE * F.col("n")))
                 .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("slot", "text"))).alias("template")))
-    return ref.join(constant, "host").select("host", "ref.outline", "template")
+    return staged(ref.join(constant, "host").select("host", "ref.outline", "template"), "templates")
 
 
 def main_text(page: Page, reference: str | None = None, template: dict[int, int] | None = None) -> str:
