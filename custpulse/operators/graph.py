@@ -15,6 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, functions as F
 
+from custpulse.operators.joins import left_join_dimension
 from custpulse.session import reliable_checkpoint
 
 LOG = logging.getLogger(__name__)
@@ -24,12 +25,17 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
+def _with_low(edges: DataFrame, low: DataFrame) -> DataFrame:
+    """The edges with ``m`` of their u; a vertex with very many edges is split over tasks."""
+    return left_join_dimension(edges, low.withColumnRenamed("u", "_vertex"), F.col("u"), "_vertex")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the smallest vertex of u's
     closed neighbourhood."""
     d = _both_directions(edges)
     low = d.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (d.where(F.col("v") > F.col("u")).join(low, "u")
+    return (_with_low(d.where(F.col("v") > F.col("u")), low)
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
@@ -38,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     the smallest of them."""
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     low = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    linked = oriented.join(low, "u")
+    linked = _with_low(oriented, low)
     moved = linked.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = low.select("u", F.col("m").alias("v"))
     return moved.unionByName(own).distinct()
@@ -53,9 +59,9 @@ def _signature(edges: DataFrame) -> tuple[int, int]:
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(vertex, component) for every vertex of the edge list (u, v), where component
     is the smallest vertex of its connected component. Self-loops are allowed."""
-    current = reliable_checkpoint(
-        edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-        .where(F.col("u") != F.col("v")).distinct())
+    edges = reliable_checkpoint(
+        edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+    current = edges.where(F.col("u") != F.col("v"))
     previous = _signature(current)
     for round_no in range(max_rounds):
         current = reliable_checkpoint(_small_star(_large_star(current)))

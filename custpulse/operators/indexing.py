@@ -38,7 +38,7 @@ def dense_index(df: DataFrame, order_by: list[str | Column] | None = None,
         # The input position breaks ties, so even a huge group of equal rows spreads
         # over several range partitions; equal rows may take their numbers in any order.
         keys = [_order_key(c) for c in order_by] + [F.col("_tie")]
-        n = partitions or df.sparkSession.sparkContext.defaultParallelism
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         staged = (df.withColumn("_tie", F.monotonically_increasing_id())
                   .repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_tie"))
     elif groups:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from custpulse.operators.joins import anti_join, filter_in
+
 
 def key_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row per key value (NULL included): m rows on the left, n on the right."""
@@ -41,8 +43,8 @@ def rows_with_surplus_keys(left: DataFrame, right: DataFrame, key: str,
     counts = key_counts(left, right, key).where(F.col(key).isNotNull())
     left_keys = counts.where(F.col("m") > F.col("n")).select(key)
     right_keys = counts.where(F.col("n") > F.col("m")).select(key)
-    return (left.join(left_keys, key, "left_semi").select(F.lit(left_side).alias("side"), *left.columns)
-            .unionByName(right.join(right_keys, key, "left_semi")
+    return (filter_in(left, key, left_keys).select(F.lit(left_side).alias("side"), *left.columns)
+            .unionByName(filter_in(right, key, right_keys)
                          .select(F.lit(right_side).alias("side"), *right.columns)))
 
 
@@ -50,11 +52,8 @@ def rows_with_absent_keys(left: DataFrame, right: DataFrame, key: str,
                           left_side: str, right_side: str) -> DataFrame:
     """Rows of each side whose key equals no key of the other side (NULL keys always
     qualify), tagged with ``side``."""
-    def absent(a: DataFrame, b: DataFrame) -> DataFrame:
-        keys = b.select(key).where(F.col(key).isNotNull()).distinct()
-        return a.join(keys, key, "left_anti")
-    return (absent(left, right).select(F.lit(left_side).alias("side"), *left.columns)
-            .unionByName(absent(right, left).select(F.lit(right_side).alias("side"), *right.columns)))
+    return (anti_join(left, right, key).select(F.lit(left_side).alias("side"), *left.columns)
+            .unionByName(anti_join(right, left, key).select(F.lit(right_side).alias("side"), *right.columns)))
 
 
 def unique_pair_differences(left: DataFrame, right: DataFrame, key: str,

@@ -17,7 +17,7 @@ from custpulse.functions.dates import date_literal, day_before
 from custpulse.functions.money import money_final, money_partial
 from custpulse.functions.text import extract_letters, trim_key
 from custpulse.operators.joins import (DEFAULT_HOT_KEY_ROWS, DEFAULT_MAX_BROADCAST_ROWS,
-                                       left_join_dimension)
+                                       anti_join, left_join_dimension)
 from custpulse.plans.profiles import PROFILE_ROWS_SQL, flatten_envelopes
 from custpulse.schemas import ACTIVITY_COLUMNS, ENRICH_PROFILE_COLUMNS, ENRICHED_COLUMNS
 from custpulse.sources.tables import read_table
@@ -110,8 +110,8 @@ def join_fanout_duplicate_ids(spark: SparkSession, data_dir: str,
     activity, profiles = load_inputs(spark, data_dir)
     day = activity_of_day(activity, day_before(run_date)).select("id", trim_key("username").alias("_k"))
     per_key = (profile_dimension(profiles).where(F.col("_pkey").isNotNull())
-               .groupBy(F.col("_pkey").alias("_k")).agg(F.count(F.lit(1)).alias("_fan")))
-    weighted = day.join(per_key, "_k", "left").select(
+               .groupBy(F.col("_pkey").alias("_profile_key")).agg(F.count(F.lit(1)).alias("_fan")))
+    weighted = left_join_dimension(day, per_key, F.col("_k"), "_profile_key").select(
         "id", F.coalesce(F.col("_fan"), F.lit(1)).alias("_w"))
     return (weighted.groupBy("id").agg(F.sum("_w").cast("bigint").alias("cnt"))
             .where(F.col("cnt") > 1))
@@ -142,10 +142,8 @@ def activity_without_profile(spark: SparkSession, data_dir: str,
     usernames and replayed copies are kept."""
     activity, profiles = load_inputs(spark, data_dir)
     day = activity_of_day(activity, day_before(run_date))
-    keys = (profile_dimension(profiles).select(trim_key("_pkey").alias("_k"))
-            .where(F.col("_k").isNotNull()).distinct())
-    probe = day.withColumn("_k", trim_key("username"))
-    return probe.join(keys, "_k", "left_anti").select(*ACTIVITY_COLUMNS)
+    keys = profile_dimension(profiles).select(trim_key("_pkey").alias("_k"))
+    return anti_join(day.withColumn("_k", trim_key("username")), keys, "_k").select(*ACTIVITY_COLUMNS)
 
 
 def unmatched_reason_breakdown(spark: SparkSession, data_dir: str,
