@@ -12,6 +12,9 @@ touched.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
@@ -23,9 +26,10 @@ from custpulse.operators.indexing import continue_keys
 from custpulse.operators.nulls import fill_defaults
 from custpulse.plans.enrichment import DEFAULT_RUN_DATE, activity_of_day, enrich
 from custpulse.schemas import ENRICHED_COLUMNS
-from custpulse.session import path_exists, reliable_checkpoint, run_folder
+from custpulse.session import path_exists, run_folder
 from custpulse.sources.catalog import table_append, table_scan_sql
 from custpulse.sources.tables import read_table
+from custpulse.sources.versions import latest_version, replace_table
 
 HISTORY_COLUMNS = list(ENRICHED_COLUMNS)
 LEDGER_SCHEMA = T.StructType([
@@ -71,10 +75,8 @@ def read_ledger(spark: SparkSession, history_path: str) -> list:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).orderBy("seq").collect()
 
 
-def _append_ledger(spark: SparkSession, history_path: str, seq: int, day: dt.date,
-                   base: int, status: str, rows: int | None) -> None:
-    entries = spark.createDataFrame([(seq, day, base, status, rows)], LEDGER_SCHEMA)
-    entries.coalesce(1).write.mode("append").parquet(ledger_path(history_path))
+def _append_ledger(spark: SparkSession, history_path: str, entries: list[tuple]) -> None:
+    spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path(history_path))
 
 
 def day_status(spark: SparkSession, history_path: str) -> dict[dt.date, str]:
@@ -93,7 +95,7 @@ def begin_load(spark: SparkSession, history_path: str, day: dt.date) -> int:
     """
     entries = read_ledger(spark, history_path)
     base = _key_base(spark, history_path, entries, day)
-    _append_ledger(spark, history_path, _next_seq(entries), day, base, "started", None)
+    _append_ledger(spark, history_path, [(_next_seq(entries), day, base, "started", None)])
     return base
 
 
@@ -115,17 +117,39 @@ def keyed_rows(enriched: DataFrame, base: int, start: int = 1) -> DataFrame:
     return continue_keys(filled, "id", base, start=start)
 
 
-def write_day(spark: SparkSession, history_path: str, day: dt.date, rows: DataFrame,
-              older_than: int) -> None:
-    """Replace the partition of ``day`` with ``rows`` plus the day's rows with keys up to
-    ``older_than``, which no recorded load stored; other days stay untouched."""
+def kept_rows(history_path: str, new: DataFrame, first_bases: dict[dt.date, int]) -> dict[dt.date, DataFrame]:
+    """Per day, the stored rows that no recorded load made, which a new load must keep: those
+    with keys up to the base of the day's first load. Days without such rows are left out.
+    ``new`` are the rows to load, which have the table's columns.
+
+    They are copied to ``_kept`` before their day is first replaced, and later loads take
+    them from there, so a stop while a day is replaced loses none.
+    """
+    spark = new.sparkSession
+    if not path_exists(spark, history_path):
+        return {}
+    folder = history_path.rstrip("/") + "/_kept"
+    stored = spark.read.schema(new.schema).parquet(history_path)
+    old = reduce(or_, [(F.col("activity_day") == date_literal(d)) & (F.col("id") <= b) for d, b in first_bases.items()])
+    # At most one row per day to load.
+    with_old = {r[0] for r in stored.where(old).select("activity_day").distinct().collect()}
+    kept = {}
+    for day, base in first_bases.items():
+        copy = latest_version(spark, f"{folder}/{day}") if path_exists(spark, folder) else None
+        if copy is None and day in with_old:
+            rows = stored.where((F.col("activity_day") == date_literal(day)) & (F.col("id") <= base))
+            copy = replace_table(rows.select(*HISTORY_COLUMNS), f"{folder}/{day}")
+        if copy is not None:
+            kept[day] = copy
+    return kept
+
+
+def write_day(history_path: str, rows: DataFrame, kept: DataFrame | None) -> None:
+    """Replace the partition of the day of ``rows`` with them and the ``kept`` ones; other
+    days stay untouched."""
     out = rows.select(*HISTORY_COLUMNS)
-    if path_exists(spark, history_path):
-        older = (spark.read.schema(out.schema).parquet(history_path)
-                 .where((F.col("activity_day") == date_literal(day)) & (F.col("id") <= older_than))
-                 .select(*HISTORY_COLUMNS))
-        if not older.isEmpty():
-            out = reliable_checkpoint(older).unionByName(out)
+    if kept is not None:
+        out = kept.unionByName(out)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("activity_day").parquet(history_path))
 
@@ -137,10 +161,10 @@ def load_day(spark: SparkSession, history_path: str, enriched: DataFrame,
     base = begin_load(spark, history_path, day)
     rows = keyed_rows(enriched, base, start)
     entries = read_ledger(spark, history_path)
-    write_day(spark, history_path, day, rows, first_base(entries, day, base))
+    write_day(history_path, rows, kept_rows(history_path, rows, {day: first_base(entries, day, base)}).get(day))
     loaded = read_history(spark, history_path).where(
         (F.col("activity_day") == date_literal(day)) & (F.col("id") > base))
-    _append_ledger(spark, history_path, _next_seq(entries), day, base, "done", loaded.count())
+    _append_ledger(spark, history_path, [(_next_seq(entries), day, base, "done", loaded.count())])
     return loaded
 
 
@@ -184,14 +208,16 @@ def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
     keyed.write.partitionBy("activity_day").parquet(staging)
     staged = spark.read.schema(keyed.schema).parquet(staging)
     counts = {r[0]: int(r[1]) for r in staged.groupBy("activity_day").count().collect()}
-    seq = _next_seq(entries)
+    bases = dict(zip(pending, accumulate((counts.get(d, 0) for d in pending), initial=base)))
+    kept = kept_rows(history_path, staged, {d: first_base(entries, d, bases[d]) for d in pending})
+    seq, finished = _next_seq(entries), []
     for day in pending:
-        n = counts.get(day, 0)
-        _append_ledger(spark, history_path, seq, day, base, "started", None)
-        write_day(spark, history_path, day, staged.where(F.col("activity_day") == date_literal(day)),
-                  first_base(entries, day, base))
-        _append_ledger(spark, history_path, seq + 1, day, base, "done", n)
-        seq, base = seq + 2, base + n
+        # The end of one day and the start of the next are recorded together.
+        _append_ledger(spark, history_path, [*finished, (seq, day, bases[day], "started", None)])
+        write_day(history_path, staged.where(F.col("activity_day") == date_literal(day)), kept.get(day))
+        finished = [(seq + 1, day, bases[day], "done", counts.get(day, 0))]
+        seq += 2
+    _append_ledger(spark, history_path, finished)
     return read_history(spark, history_path).where(F.col("activity_day").isin(pending) & (F.col("id") > start))
 
 

@@ -13,8 +13,9 @@ from custpulse.functions.dates import date_literal, day_before, timestamp_litera
 from custpulse.functions.text import extract_letters, strip_digits, trim_key
 from custpulse.operators.projection import flatten_struct
 from custpulse.schemas import PROFILE_COLUMNS, PROFILE_FIELDS
-from custpulse.session import dataset_tag, output_path, path_exists, run_folder
+from custpulse.session import run_folder
 from custpulse.sources.tables import read_table
+from custpulse.sources.versions import latest_version, replace_table
 
 
 def _leaf(path: str, element: str = "_r") -> Column:
@@ -218,23 +219,17 @@ def merge_profile_dimension(spark: SparkSession, envelopes: DataFrame, table_pat
     users = explode_users(envelopes, ["batch_id", "fetched_at"])
     incoming = users.select("batch_id", "fetched_at", F.col("_pos").alias("result_pos"),
                             *[_leaf(path).alias(name) for name, path, _ in PROFILE_FIELDS])
-    if path_exists(spark, table_path):
-        candidates = spark.read.parquet(table_path).unionByName(incoming)
-    else:
-        candidates = incoming
+    stored = latest_version(spark, table_path)
+    candidates = incoming if stored is None else stored.unionByName(incoming)
     merged = latest_profiles(candidates)
     ordered = merged.select("batch_id", "fetched_at", "result_pos", *PROFILE_COLUMNS)
-    staging = table_path.rstrip("/") + "__next"
-    ordered.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return replace_table(ordered, table_path)
 
 
 def profile_latest_by_username(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current profile per raw username, kept as a table merged with each envelope set."""
     envelopes = read_table(spark, data_dir, "profile_batches")
-    table = output_path(spark, "profile_dimension", dataset_tag(data_dir))
-    stored = merge_profile_dimension(spark, envelopes, table)
+    stored = merge_profile_dimension(spark, envelopes, run_folder(spark, "profile-dimension"))
     return stored.select("batch_id", "fetched_at", *PROFILE_COLUMNS)
 
 
