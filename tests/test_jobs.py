@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from custpulse.functions.text import nonblank_trimmed
-from custpulse.plans import activity, enrichment, history, profiles, summaries
+from custpulse.operators import joins
+from custpulse.plans import activity, customers, enrichment, fuzzy, history, profiles, repair, summaries
 from custpulse.plans.daily import run_daily_job
 from custpulse.schemas import ACTIVITY_COLUMNS, MATCHED_SUMMARY_SCHEMA, TXNS_SCHEMA
-from custpulse.sources import catalog, files, sinks, tables
+from custpulse.sources import catalog, files, sinks, tables, versions
 from custpulse.sources.http import fetch_once
+from custpulse.sources.tables import read_table
 
 
 def test_previous_day_scan_reads_one_folder_and_fails_on_missing(spark, scratch):
@@ -291,7 +293,7 @@ def test_recon_merge_is_idempotent_and_sets_aside_null_ids(spark, scratch):
     once = sorted(map(str, reconcile.merge_into(spark, source, path, os.path.join(scratch, "q")).collect()))
     twice = sorted(map(str, reconcile.merge_into(spark, source, path, os.path.join(scratch, "q")).collect()))
     assert once == twice
-    got = sorted(((r.origin, r.id, r.name) for r in spark.read.parquet(path).collect()), key=str)
+    got = sorted(((r.origin, r.id, r.name) for r in versions.latest_version(spark, path).collect()), key=str)
     assert got == sorted([("source", "07", "z"), ("source", "1", "a"), ("source", "1", "a2"),
                           ("target", "7", "keep"), ("target", None, "tn")], key=str)
     assert [r.name for r in spark.read.parquet(os.path.join(scratch, "q")).collect()] == ["n"]
@@ -381,56 +383,89 @@ def test_top_k_and_sessions_plans_stay_bounded(spark, sf001):
     assert "HashAggregate" in sessions[window_at:]
 
 
-def _levenshtein(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
-    for i, ca in enumerate(a, 1):
-        prev, row[0] = row[0], i
-        for j, cb in enumerate(b, 1):
-            prev, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, prev + (ca != cb))
-    return row[-1]
-
-
-def test_fuzzy_matches_equal_brute_force_over_all_pairs(spark):
-    import re
-    import unicodedata
-    from custpulse.plans.fuzzy import fuzzy_matches
-    # made-up usernames: full-width letters, accents, tabs, case, digits only, blank,
-    # NULL, a repeated name and a profile username shared by two profiles
-    names = ["ＢｏｂＳｍｉｔｈ", "  josé7\t", "JOSE", "bob", "bob", "12345", "   ", None, "zed"]
-    profile_rows = [("bobsmith1", "NZ"), ("bobsmith1", "AU"), ("jose", "ES"), ("jose99", None),
-                    ("bob", "US"), ("Bobby", "GB"), ("x1", "FR")]
-    unmatched = spark.createDataFrame([(n,) for n in names], "username string")
-    dim = spark.createDataFrame(profile_rows, "user_username string, nationality string")
-    got = fuzzy_matches(unmatched, dim).collect()
-
-    def fold(v):
-        t = unicodedata.normalize("NFKD", unicodedata.normalize("NFKC", v))
-        return "".join(ch for ch in t if not unicodedata.combining(ch)).casefold().strip()
-
-    def key(v):
-        m = re.search("[a-z]+", v)
-        return m.group(0) if m else ""
-
-    want = []
-    for name in {n for n in names if n is not None}:
-        folded = fold(name)
-        k = key(folded)
-        if not k:
-            continue
-        for user, nat in profile_rows:
-            if key(user) == k:
-                want.append((name, k, user, nat, _levenshtein(folded, re.sub("[0-9]", "", user).lower())))
-    assert len(want) > 5
-    assert sorted(((r.username, r.match_key, r.user_username, r.nationality, r.distance) for r in got),
-                  key=str) == sorted(want, key=str)
-    by_name: dict = {}
-    for r in got:
-        by_name.setdefault(r.username, []).append((r.rank, r.distance, r.user_username))
-    for ranked in by_name.values():
-        ranked.sort()
-        assert [r for r, _, _ in ranked] == list(range(1, len(ranked) + 1))
-        assert [(d, u) for _, d, u in ranked] == sorted((d, u) for _, d, u in ranked)
-
+def test_fuzzy_match_folds_both_sides(spark):
+    # Made-up usernames; the profile of each is the one beside it.
+    pairs = [("BOB", "Bob7"), ("José", "josé1"), ("jo7hn", "john7"), ("goldenotterluko\u00e9", "goldenotterluko88"),
+             ("bravesalmonhasolo", "Bravesalmonhasolo5493"), ("ｑuietriverhakoka", "quietriverhakoka437")]
+    others = ["quietriverhakola5", "bravesalmonhasola77", "wildotterpemo1"]
+    names = spark.createDataFrame([(n, False) for n, _ in pairs] + [("12345", False), ("   ", False), ("zed", False)]
+                                  + [(o.rstrip("0123456789"), True) for o in others], "username string, known boolean")
+    dim = spark.createDataFrame([(p, "NZ") for p in [p for _, p in pairs] + others + [None]],
+                                "user_username string, nationality string")
+    assert {r.username: r.user_username for r in fuzzy.fuzzy_matches(names, dim).collect()} == dict(pairs)
+
+
+def test_fuzzy_match_of_held_out_variants(spark, sf001):
+    # Real profile names, half of them misspelled here in ways found in the activity.
+    dim = enrichment.load_inputs(spark, sf001)[1].select("user_username", "nationality")
+    keys = sorted({r[0].rstrip("0123456789") for r in dim.select("user_username").dropna().collect()} - {""})
+    change = [str.upper, lambda n: n + "\u00e9", lambda n: chr(ord(n[0]) + 0xFEE0) + n[1:], lambda n: n + "\t"]
+    made = {change[i % 4](k): k for i, k in enumerate(keys[::2])}
+    gone = set(keys[1::4])  # names whose own profile is taken away must find no other
+    names = spark.createDataFrame([(n, False) for n in [*made, *gone]] + [(k, True) for k in keys[3::4]],
+                                  "username string, known boolean")
+    left = dim.where(~F.regexp_replace("user_username", "[0-9]+$", "").isin(list(gone)))
+    got = {r.username: r.user_username.rstrip("0123456789") for r in fuzzy.fuzzy_matches(names, left).collect()}
+    right = sum(made.get(n, "").lower() == k.lower() for n, k in got.items())
+    assert right > 0.95 * len(made) and right > 0.95 * len(got)
+
+
+def test_a_replaced_table_survives_a_stop(spark, scratch):
+    table = os.path.join(scratch, "t")
+    assert versions.latest_version(spark, table) is None
+    first = versions.replace_table(spark.range(5).toDF("id"), table)
+    # A run that stops while it writes leaves a version without its end mark.
+    os.makedirs(os.path.join(table, "v2", "_temporary"))
+    assert versions.latest_version(spark, table).count() == 5
+    versions.replace_table(versions.latest_version(spark, table).where("id > 2"), table)
+    assert versions.latest_version(spark, table).count() == 2 and first.count() == 5
+
+
+def test_a_day_is_whole_after_a_stop_while_it_is_replaced(spark, scratch, tiny):
+    import shutil
+    day, path = dt.date(2026, 11, 15), os.path.join(scratch, "h")
+    rows = enrichment.enriched_day(spark, tiny)
+    history.create_history(history.keyed_rows(rows.limit(10), 0), path)
+    history.load_day(spark, path, rows, day)
+    want = sorted(r.id for r in history.read_history(spark, path).collect())
+    history.begin_load(spark, path, day)
+    shutil.rmtree(os.path.join(path, f"activity_day={day}"))  # the old files are gone, the new ones not yet there
+    history.load_day(spark, path, rows, day)
+    assert sorted(r.id for r in history.read_history(spark, path).collect()) == want
+    assert len(want) == rows.count() + 10
+
+
+def test_repaired_history_has_each_row_and_id_once(spark, scratch):
+    rows = [(1, "a", 1.0), (9, "a", 1.0), (1, "b", 2.0), (1, "c", None), (4, "c", None), (5, "d", float("nan")),
+            (6, "d", float("nan")), (None, "e", 3.0), (7, "f", 0.5)]
+    table = os.path.join(scratch, "t")
+    versions.replace_table(spark.createDataFrame(rows, "id bigint, username string, amount double"), table)
+    got = repair.repair_history(spark, table).collect()
+    assert sorted(r.username for r in got) == list("abcdef")
+    assert sorted(r.id for r in got) == [1, 5, 7, 10, 11, 12]
+    assert sorted(map(str, repair.repair_history(spark, table).collect())) == sorted(map(str, got))
+
+
+def test_visit_forecast_beats_the_last_week(spark, sf001):
+    activity = read_table(spark, sf001, "web_activity")
+    rows = customers.visit_forecast(activity).collect()
+    naive = sum(abs(r.last_week - r.actual) for r in rows)
+    assert sum(abs(r.forecast - r.actual) for r in rows) <= 0.9 * naive
+    # Later rows change nothing but what happened.
+    past = customers.visit_forecast(activity.where("activity_day <= '2026-11-23'")).collect()
+    assert {(r.username, r.last_week, r.forecast) for r in rows} == {(r.username, r.last_week, r.forecast) for r in past}
+    short = customers.visit_forecast(activity, "2026-11-05").collect()
+    assert short and all(r.forecast == r.last_week for r in short)
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_hot_and_missing_keys_are_split(spark, how):
+    rows = spark.range(40_000).selectExpr("id AS n", "CASE WHEN id % 4 < 2 THEN 'hot' WHEN id % 4 = 2 THEN string(id) END AS k")
+    keys = spark.createDataFrame([("hot",), (None,), ("2",)], "k string")
+    got = joins.match_keys(rows, keys, "k", how, max_broadcast_rows=0, hot_key_rows=1_000)
+    assert got.columns == ["n", "k"] and got.count() == (20_001 if how == "left_semi" else 19_999)
+    left, _, _ = joins._salted(rows, keys.withColumnRenamed("k", "_known"), "k", "_known", 32, 1_000, 10)
+    assert left.groupBy("k", "_fsalt").count().agg(F.max("count")).first()[0] < 2_000
 
 def test_customer_features_equal_direct_computation(spark):
     import math
