@@ -30,9 +30,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(staged(first, "first-of-group"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each near-duplicate group: that with the smallest id, where a missing
+    id comes before all others, and the first of several rows with that id."""
+    # Ids may be missing or repeated; the number of a stored row is neither.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(staged(first, "first-of-group"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
