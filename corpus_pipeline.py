@@ -18,9 +18,10 @@ from llm.simhash import near_duplicates
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents most of whose words are in one of the labelled languages."""
+    """Documents whose language can be told. Those that switch between languages stay,
+    however small the share of the largest one."""
     predicted = predict_languages(docs, fit_languages(docs.where(~held_out())))
-    return predicted.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    return predicted.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
