@@ -9,10 +9,11 @@ DER encoding whose nested lengths fit.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -25,8 +26,10 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-# A DER sequence of 128 bytes or more begins with 30 81, 30 82 or 30 83: MI in base64.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])MI[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+# A DER sequence begins with the byte 30: M and a letter up to P in base64.
+_BASE64 = re.compile(r"M(?<![A-Za-z0-9+/]M)[A-P][A-Za-z0-9+/]{6,}(?:\r?\n[A-Za-z0-9+/]+)*")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+_FIRST_LINE = re.compile(r"M[A-P][A-Za-z0-9+/]{6}")
 #: Object identifiers of RSA, elliptic-curve and Ed25519 keys.
 _KEY_IDS = (bytes.fromhex("2a864886f70d010101"), bytes.fromhex("2a8648ce3d0201"), bytes.fromhex("2b6570"))
 
@@ -70,6 +73,37 @@ def is_der_key(data: bytes) -> bool:
     return False
 
 
+def _sequence_size(head: bytes) -> int:
+    """Bytes of the DER sequence that begins with these six, 0 if its length is none."""
+    n = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if n > 4 or head[1] == 0x80:
+        return 0
+    return 2 + n + (int.from_bytes(head[2:2 + n], "big") if n else head[1])
+
+
+def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the keys in base64, on one line or several. The sequence's own length
+    says where a key ends, so letters that follow don't matter."""
+    for block in _BASE64.finditer(text):
+        lines = [(m.start(), m[0]) for m in _LINE.finditer(text, block.start(), block.end())]
+        letters = "".join(line for _, line in lines)
+        begins = [0, *accumulate(len(line) for _, line in lines)]
+        done = 0
+        for (at, line), begin in zip(lines, begins):
+            if begin < done or not _FIRST_LINE.match(line):
+                continue
+            size = _sequence_size(base64.b64decode(letters[begin:begin + 8]))
+            end = begin - (-4 * size // 3)
+            if not size or end > len(letters):
+                continue
+            padding = "=" * (-(end - begin) % 4)
+            if is_der_key(base64.b64decode(letters[begin:end] + padding)[:size]):
+                last = bisect_left(begins, end) - 1
+                stop = lines[last][0] + end - begins[last]
+                yield at, stop + len(padding) * text.startswith(padding, stop)
+                done = end
+
+
 def _from_base64(text: str, altchars: bytes | None = None) -> bytes:
     text = "".join(text.split()).rstrip("=")
     return base64.b64decode(text + "=" * (-len(text) % 4), altchars, validate=True)
@@ -95,13 +129,7 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
             found.append((m.start(), 4, m.end()))
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in _SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
-    if "MI" in text:
-        for m in _BASE64.finditer(text):
-            try:
-                if is_der_key(_from_base64(m[0])):
-                    found.append((m.start(), 4, m.end()))
-            except (binascii.Error, ValueError):
-                pass
+    found += [(a, 4, b) for a, b in encoded_keys(text)]
     return [(a, KINDS[k], b) for a, k, b in sorted(found)]
 
 
