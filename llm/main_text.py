@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Generator
 from functools import lru_cache
 from zlib import crc32
 
@@ -36,7 +38,6 @@ _BESIDE = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comme
     contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo
     promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split())
-_DEEPEST = 100
 #: Pages that must hold a text at the same place, and their share, for it to be template.
 LEAST_PAGES, SHARE = 5, 0.9
 
@@ -48,6 +49,7 @@ class Page:
         self.tree: list = ["", [], False, False]  # label, children, beside the article, in an article
         self.texts: list[tuple[str, list]] = []
         self._open, self._held = [self.tree], []
+        self._n_open: Counter = Counter()
         self._read(markup or "")
 
     def _flush(self) -> None:
@@ -73,10 +75,16 @@ class Page:
         self._held.append(markup[at:])
         self._flush()
 
+    def _leave(self, i: int) -> None:
+        self._n_open.subtract(node[0].split(".")[0] for node in self._open[i:])
+        del self._open[i:]
+
     def _close(self, tag: str) -> None:
+        if not self._n_open[tag]:
+            return
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0].split(".")[0] == tag:
-                del self._open[i:]
+                self._leave(i)
                 return
 
     def _begin(self, tag: str, rest: str) -> None:
@@ -84,11 +92,11 @@ class Page:
         for i in range(len(self._open) - 1, 0, -1):
             name = self._open[i][0].split(".")[0]
             if name in closed:
-                del self._open[i:]
+                self._leave(i)
                 break
             if name in until:
                 break
-        if tag in _VOID or len(self._open) > _DEEPEST:
+        if tag in _VOID:
             return
         parent, words, hidden = self._open[-1], "", False
         if rest:
@@ -103,30 +111,37 @@ class Page:
         node = [f"{tag}.{words.split()[0]}" if words.split() else tag, [], beside, inside]
         parent[1].append(node)
         self._open.append(node)
+        self._n_open[tag] += 1
 
 
 def outline(page: Page) -> tuple[str, list[int]]:
     """The page's tree as text, alike neighbours as one, and the number of the node there
     of each block of text."""
-    shapes, number, out = {}, {}, []
-
-    def shape(node: list) -> str:
-        kids = []
+    nodes, shapes, known = [page.tree], {}, {}
+    for node in nodes:
+        nodes.extend(node[1])
+    # Children come after their parents, so backwards each node's children have their shapes.
+    for node in reversed(nodes):
+        kids: list[int] = []
         for child in node[1]:
-            own = shape(child)
+            own = shapes[id(child)]
             if not kids or kids[-1] != own:
                 kids.append(own)
-        shapes[id(node)] = f"{node[0]}({' '.join(kids)})"
-        return shapes[id(node)]
-
-    def place(nodes: list[list]) -> None:
-        own = len(out)
-        out.append(None)
-        for n in nodes:
-            number[id(n)] = own
+        shapes[id(node)] = known.setdefault((node[0], *kids), len(known))
+
+    number, text, count = {}, [], 0
+    todo: list = [[page.tree]]
+    while todo:
+        alike = todo.pop()
+        if isinstance(alike, str):
+            text.append(alike)
+            continue
+        for n in alike:
+            number[id(n)] = count
+        count += 1
         runs: list[list] = []
         # Alike nodes have the same runs of children, one after the other.
-        for n in nodes:
+        for n in alike:
             k, last = -1, None
             for child in n[1]:
                 if shapes[id(child)] != last:
@@ -134,17 +149,16 @@ def outline(page: Page) -> tuple[str, list[int]]:
                     if k == len(runs):
                         runs.append([])
                 runs[k].append(child)
-        for run in runs:
-            place(run)
-
-    text = shape(page.tree)
-    place([page.tree])
-    return text, [number[id(node)] for _, node in page.texts]
+        text.append(f"{alike[0][0]}(")
+        todo.append(")")
+        for i, run in enumerate(reversed(runs)):
+            todo += [" ", run] if i else [run]
+    return "".join(text), [number[id(node)] for _, node in page.texts]
 
 
 @lru_cache(maxsize=4_000)
-def _parsed(text: str) -> tuple:
-    """(number, label, children) from an outline's text."""
+def _parsed(text: str) -> list:
+    """[number, label, children] from an outline's text."""
     root: list = []
     stack, count = [root], 0
     for label, mark in re.findall(r"([^() ]*)([() ])", text):
@@ -155,25 +169,20 @@ def _parsed(text: str) -> tuple:
             stack.append(node)
         elif mark == ")":
             stack.pop()
-
-    def fixed(n: list) -> tuple:
-        return n[0], n[1], tuple(fixed(c) for c in n[2])
-
-    return fixed(root[0])
+    return root[0]
 
 
 @lru_cache(maxsize=20_000)
 def align(own: str, other: str) -> dict[int, int]:
     """Simple tree matching: nodes of outline ``own`` to nodes of ``other``, so that as many
     as possible match while labels are equal and parents and order are kept."""
-    def match(a: tuple, b: tuple) -> tuple[int, tuple]:
-        if a[1] != b[1]:
-            return 0, ()
+    def match(a: list, b: list) -> Generator:
+        """Asks for the matches of pairs of children, and returns that of ``a`` and ``b``."""
         row = [(0, ())] * (len(b[2]) + 1)
         for x in a[2]:
             new = [(0, ())]
             for j, y in enumerate(b[2]):
-                size, pairs = match(x, y)
+                size, pairs = (yield x, y) if x[1] == y[1] else (0, ())
                 best = max(row[j + 1], new[j], key=lambda t: t[0])
                 if size and row[j][0] + size > best[0]:
                     best = row[j][0] + size, (row[j][1], pairs)
@@ -181,7 +190,18 @@ def align(own: str, other: str) -> dict[int, int]:
             row = new
         return row[-1][0] + 1, ((a[0], b[0]), row[-1][1])
 
-    found, todo = {}, [match(_parsed(own), _parsed(other))[1]]
+    a, b = _parsed(own), _parsed(other)
+    # The open questions are a list, so trees may be of any depth.
+    asked, answer = [match(a, b)] if a[1] == b[1] else [], None
+    while asked:
+        try:
+            pair = asked[-1].send(answer)
+            asked.append(match(*pair))
+            answer = None
+        except StopIteration as done:
+            asked.pop()
+            answer = done.value
+    found, todo = {}, [answer[1] if answer else ()]
     while todo:
         x = todo.pop()
         if x and isinstance(x[0], int):
