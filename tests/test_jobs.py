@@ -395,6 +395,21 @@ def test_fuzzy_match_folds_both_sides(spark):
     assert {r.username: r.user_username for r in fuzzy.fuzzy_matches(names, dim).collect()} == dict(pairs)
 
 
+def test_names_one_edit_apart_meet_at_any_length(spark):
+    # Invented names with a letter replaced, left out or added at each place.
+    letters = "abcdefghijklmnopqrstuvwxy"
+    want = set()
+    for n in range(2, 25):
+        name = "".join(letters[(7 * n + 3 * i * i + i) % 25] for i in range(n))
+        for i in range(n):
+            want |= {(name[:i] + end, name) for end in ("z" + name[i + 1:], name[i + 1:], "z" + name[i:])}
+    names = spark.createDataFrame([(u, False) for u in sorted({u for u, _ in want})], "username string, known boolean")
+    profiles = spark.createDataFrame([(p,) for p in sorted({p for _, p in want})], "user_username string")
+    found = {(r.username, r.profile_name) for r in fuzzy.candidates(names, profiles).collect()}
+    missed = want - found
+    assert not missed, {n: sum(len(p) == n for _, p in missed) for n in range(2, 25)}
+
+
 def test_fuzzy_match_of_held_out_variants(spark, sf001):
     # Real profile names, half of them misspelled here in ways found in the activity.
     dim = enrichment.load_inputs(spark, sf001)[1].select("user_username", "nationality")
