@@ -73,6 +73,31 @@ def map_rows(df: DataFrame, schema: str, convert: Callable[[dict], dict], keep:
     return df.mapInArrow(run, T.StructType([*df.schema, *made_type]) if keep else made_type)
 
 
+def add_columns(df: DataFrame, column: str, schema: str, convert: Callable[[list], dict], keep: bool = True,
+                part_bytes: int = 16 << 20) -> DataFrame:
+    """``df`` with the columns of ``schema`` that ``convert`` makes from the values of
+    ``column``; they replace columns of the same names. Without ``keep``, ``column`` itself
+    isn't returned. Columns are told apart by their places, so no name can clash, and
+    ``convert`` sees about ``part_bytes`` at once."""
+    made_type = T._parse_datatype_string(schema)
+    target = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in made_type])
+    source = df.columns.index(column)
+    rest = [i for i, c in enumerate(df.columns) if c not in made_type.names and (keep or i != source)]
+    out = T.StructType([*(df.schema[i] for i in rest), *made_type])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(1, min(2000, int(batch.num_rows * part_bytes / max(batch.nbytes, 1)) + 1))
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                made = convert(part.column(source).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(i) for i in rest), *(pa.array(made[f.name], f.type) for f in target)],
+                    names=out.names)
+
+    return df.mapInArrow(run, out)
+
+
 def running_total(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
     """Append ``out``: the sum of ``value`` over all rows that come before in ``order``.
 
