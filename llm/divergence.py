@@ -21,33 +21,47 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from custpulse.operators.topk import top_k_per_group
 from custpulse.sources.tables import read_table
-from llm.common import map_rows, shuffle_partitions, staged
+from llm.common import shuffle_partitions, staged
 
 SHARES = 1_000_000_000
 _A_TO_Z = range(ord("A"), ord("Z") + 1)
 #: Terms are runs of letters and characters beyond ASCII, with A-Z in lower case.
 _TO_TERMS = bytes(c + 32 if c in _A_TO_Z else c if c >= 0x80 or chr(c).isalpha() else 32 for c in range(256))
-#: Sums of source pairs that a task holds before it hands them on.
+#: Counts and sums of source pairs that a task holds before it hands them on.
+_TERMS = 600_000
 _HELD = 1_000_000
+#: Nodes of a path that are settled together.
+_NODES = 256
 
 
-def _count_terms(rows: dict) -> dict:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language, source and term: occurrences and documents. Each source also has a row
     for the empty term, which no text contains."""
-    count, docs = defaultdict(Counter), defaultdict(Counter)
-    for lang, source, text in zip(rows["lang"], rows["source"], rows["text"]):
-        terms = Counter((text or "").encode().translate(_TO_TERMS).split())
-        count[lang, source].update(terms)
-        docs[lang, source].update(terms.keys())
-        count[lang, source][b""] = 0
-    out: dict = {k: [] for k in ("lang", "source", "term", "n", "docs")}
-    for (lang, source), terms in count.items():
-        out["lang"] += [lang] * len(terms)
-        out["source"] += [source] * len(terms)
-        out["term"] += [t.decode() for t in terms]
-        out["n"] += terms.values()
-        out["docs"] += [docs[lang, source][t] for t in terms]
-    return out
+    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
+                        ("n", pa.int64()), ("docs", pa.int64())])
+    count, docs, added = defaultdict(Counter), defaultdict(Counter), 0
+
+    def counted() -> pa.RecordBatch:
+        rows = [(*group, term.decode(), n, docs[group][term]) for group, terms in count.items() for term, n in terms.items()]
+        count.clear()
+        docs.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
+
+    for batch in batches:
+        groups = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+        for group, text in zip(groups, batch.column("text")):
+            terms = Counter(text.as_py().encode().translate(_TO_TERMS).split())
+            count[group].update(terms)
+            docs[group].update(terms.keys())
+            count[group][b""] = 0
+            added += len(terms)
+            if added > _TERMS:
+                added = sum(map(len, count.values()))
+                if added > _TERMS // 2:
+                    yield counted()
+                    added = 0
+    yield counted()
 
 
 def _share(n: str, total: str) -> F.Column:
@@ -70,7 +84,7 @@ def term_shares(docs: DataFrame, least_docs: int = 10, lang_col: str = "lang", s
     each term a source has. Missing texts, languages and sources count as empty."""
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(a) for c, a in
                           ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
-    counts = staged(map_rows(texts, "lang string, source string, term string, n long, docs long", _count_terms)
+    counts = staged(texts.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
                     .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "terms")
     kept = (counts.where("term != ''").groupBy("lang", "term")
             .agg(F.sum("n").alias("in_lang"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).drop("docs"))
@@ -97,23 +111,29 @@ def _settle_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     codes: dict[tuple, int] = {}
     sums: dict[int, np.ndarray] = {}
     path: list[tuple] = []  # nodes from the root to the one at hand: (lang, source, share, absent)
-    numbers: list[int] = []  # terms that end at or below each of them
-    code, share, absent = (np.zeros(64, np.int64) for _ in range(3))
+    # Of each of them: number of its source, both shares, and how many terms end at it.
+    code, share, absent, ending = np.zeros((4, 64), np.int64)
 
     def leave(depth: int) -> None:
-        """Settle the nodes below ``depth``, which no later path goes through."""
-        while len(path) > depth:
-            n, at = numbers.pop(), len(path) - 1
-            path.pop()
-            if at:
-                numbers[-1] += n
-                above, p, p0, q, q0 = code[:at], share[:at], absent[:at], share[at], absent[at]
-                more = _distance(p, q) - _distance(p, q0) - _distance(p0, q) + _distance(p0, q0)
-                own = sums.get(code[at])
-                if own is None or len(own) < len(codes):
-                    own = sums[code[at]] = np.concatenate([own if own is not None else [], np.zeros(len(codes))]
-                                                          ).astype(np.int64)
-                own[above] += n * more
+        """Settle the nodes from ``depth`` on, which no later path goes through."""
+        end = len(path)
+        below = np.cumsum(ending[depth:end][::-1])[::-1]
+        if depth and end > depth:
+            ending[depth - 1] += below[0]
+        for at in range(depth, end, _NODES):
+            own = slice(at, min(at + _NODES, end))
+            p, p0, q, q0 = share[:end], absent[:end], share[own, None], absent[own, None]
+            more = _distance(p, q) - _distance(p, q0) - _distance(p0, q) + _distance(p0, q0)
+            more *= below[at - depth:own.stop - depth, None]
+            for i, values in enumerate(more, at):
+                row = sums.get(code[i])
+                if row is None or len(row) < len(codes):
+                    row = np.zeros(len(codes) + 64, np.int64)
+                    if code[i] in sums:
+                        row[:len(sums[code[i]])] = sums[code[i]]
+                    sums[int(code[i])] = row
+                row[code[:i]] += values[:i]
+        del path[depth:]
 
     def totals() -> pa.RecordBatch:
         names = list(codes)
@@ -129,14 +149,13 @@ def _settle_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             while same < min(len(path), len(new)) and path[same] == new[same]:
                 same += 1
             leave(same)
-            for node in new[same:]:
-                at = len(path)
-                if at == len(code):
-                    code, share, absent = (np.concatenate([x, x]) for x in (code, share, absent))
+            if len(new) > len(code):
+                code, share, absent, ending = (np.append(x, np.zeros(len(new), np.int64)) for x in (code, share, absent, ending))
+            for at, node in enumerate(new[same:], same):
                 code[at], share[at], absent[at] = codes.setdefault(node[:2], len(codes)), node[2], node[3]
-                path.append(node)
-                numbers.append(0)
-            numbers[-1] += n
+            ending[same:len(new)] = 0
+            ending[len(new) - 1] += n
+            path += new[same:]
         if sum(map(len, sums.values())) > _HELD:
             yield totals()
     leave(0)
