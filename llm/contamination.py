@@ -12,10 +12,10 @@ import math
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from custpulse.sources.tables import read_table
-from llm.common import map_rows
+from llm.common import add_columns
 
 WINDOW = 13
 #: Benchmark text that one pass over the documents looks for; larger ones take several.
@@ -146,42 +146,40 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / block_bytes))
-    out = docs.drop("n_words", "n_hit", "matches").select("*", F.col(text_col).alias("_text"))
-    lists = []
-    for block in range(n_blocks):
+    kept = [c for c in docs.columns if c not in ("n_words", "n_hit", "matches")]
+    mark = "_"
+    while any(c.startswith(mark) for c in kept):
+        mark += "_"
+    out, lists = docs.select(*kept), [f"{mark}{block}" for block in range(n_blocks)]
+    for block, found in enumerate(lists):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block)
-        out = map_rows(out, f"_n{block} long, _m{block} array<struct<item: string, item_word: long, doc_word: long, "
-                            "n_words: long>>", _searcher([tuple(r) for r in own.collect()], window, block), keep=True)
-        lists.append(F.col(f"_m{block}"))
-    out = map_rows(out.select(*[c for c in out.columns if c[:2] not in ("_n", "_m", "_t")],
-                              F.col("_n0").alias("n_words"), F.flatten(F.array(*lists)).alias("_matches")),
-                   "n_hit long", _covered, keep=True)
-    return out.withColumnRenamed("_matches", "matches")
+        out = add_columns(out, text_col, f"n_words long, {found} array<struct<item: string, item_word: long, "
+                                         "doc_word: long, n_words: long>>",
+                          _searcher([tuple(r) for r in own.collect()], window, found))
+    matches = F.flatten(F.array(*lists))
+    return out.select(*kept, "n_words", _covered(matches).alias("n_hit"), matches.alias("matches"))
 
 
-def _searcher(items: list[tuple], window: int, block: int):
+def _searcher(items: list[tuple], window: int, name: str):
     made: list[ItemSuffixes] = []
 
-    def search(rows: dict) -> dict:
+    def search(texts: list) -> dict:
         if not made:
             made.append(ItemSuffixes(items, window))
-        sizes, found = _matches(made[0], rows["_text"])
+        sizes, found = _matches(made[0], texts)
         keys = ("item", "item_word", "doc_word", "n_words")
-        return {f"_n{block}": sizes, f"_m{block}": [[dict(zip(keys, m)) for m in ms] for ms in found]}
+        return {"n_words": sizes, name: [[dict(zip(keys, m)) for m in ms] for ms in found]}
 
     return search
 
 
-def _covered(rows: dict) -> dict:
-    """Words inside the union of each row's matches."""
-    totals = []
-    for matches in rows["_matches"]:
-        total = end = 0
-        for a, n in sorted((m["doc_word"], m["n_words"]) for m in matches):
-            total += max(0, a + n - max(a, end))
-            end = max(end, a + n)
-        totals.append(total)
-    return {"n_hit": totals}
+def _covered(matches: Column) -> Column:
+    """Words inside the union of the matches: each adds those after the furthest end so far."""
+    spans = F.array_sort(F.transform(matches, lambda m: F.struct(m.doc_word.alias("a"), (m.doc_word + m.n_words).alias("b"))))
+    start = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("end"))
+    return F.aggregate(spans, start, lambda x, m: F.struct(
+        (x.total + F.greatest(m.b - F.greatest(m.a, x.end), F.lit(0))).alias("total"),
+        F.greatest(m.b, x.end).alias("end")), lambda x: x.total)
 
 
 def is_contaminated():

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custpulse.sources.tables import read_table
-from llm.common import map_rows
+from llm.common import add_columns
 
 UNKNOWN = "und"
 #: Labelled documents from which the model is fitted, for each language.
@@ -223,17 +223,15 @@ def fit_languages(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, id_col
     return LanguageModel(sorted((r.text, r.label) for r in rows.collect() if r.text))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                      keep_text: bool = True) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1). A text that is null or has no letter is
     ``und`` with score 0; repeated rows get the same answer; columns with the new names
     are replaced."""
-    def predict(rows: dict) -> dict:
-        return dict(zip(("_label", "_score"), model.predict(rows["_text"])))
+    def predict(texts: list) -> dict:
+        return dict(zip(("lang_pred", "score"), model.predict(texts)))
 
-    made = map_rows(docs.select("*", F.col(text_col).alias("_text")), "_label string, _score double", predict,
-                    keep=True, part_bytes=8 << 20)
-    return made.select(*[c for c in docs.columns if c not in ("lang_pred", "score")],
-                       F.col("_label").alias("lang_pred"), F.col("_score").alias("score"))
+    return add_columns(docs, text_col, "lang_pred string, score double", predict, keep_text, part_bytes=8 << 20)
 
 
 def held_out():
@@ -245,5 +243,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of four in five."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_languages(docs.where(~held_out()))
-    return predict_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), model).select(
+    return predict_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), model, keep_text=False).select(
         "doc_id", "held_out", "lang_pred", "score")

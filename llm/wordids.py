@@ -8,43 +8,54 @@ import unicodedata
 import numpy as np
 
 #: Chunks between which a lower-casing word-end tokenizer never joins characters: runs of
-#: ASCII punctuation (without the apostrophe of contractions) and what lies between them.
-_CHUNK = re.compile(r"[!-&(-/:-@\[-`{-~]+|[^ \n!-&(-/:-@\[-`{-~]+")
+#: ASCII punctuation and control characters (without the apostrophe of contractions) and
+#: what lies between them.
+_MARKS = r"\x00-\x08\x0e-\x1f!-&(-/:-@\[-`{-\x7f"
+_CHUNK = re.compile(rf"[{_MARKS}]+|[^ \n{_MARKS}]+")
 _ODD = re.compile(r"[^\x00-\x7f\w]")
-#: Words kept by a worker; when it is full, only the first ones stay, which are the common ones.
-_CACHED, _COMMON = 900_000, 300_000
+#: Words in each half of a worker's cache, which takes about 30 MB (measured). Longer chunks
+#: are encoded each time.
+_CACHED, _LONGEST = 200_000, 64
 
 
 class WordIds(dict):
     """Maps a chunk of text to its token ids as little-endian unsigned 32-bit bytes.
 
     For byte-level BPE tokenizers that lower-case, drop white space and split words from
-    punctuation. The cache has a fixed size, so a worker's memory doesn't grow with the
-    vocabulary."""
+    punctuation. When the cache is full it becomes the old half, from which words in use
+    come back, so a worker's memory doesn't grow with the vocabulary."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer, pre_tokenizers
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
+        self.old: dict[str, bytes] = {}
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, chunk: str) -> bytes:
+        found = self.old.get(chunk)
+        if found is None:
+            found = self._encode(chunk)
+        if len(chunk) <= _LONGEST:
+            if len(self) >= _CACHED:
+                self.old = dict(self)
+                self.clear()
+            self[chunk] = found
+        return found
+
+    def _encode(self, chunk: str) -> bytes:
         if chunk.isalpha() and chunk == chunk.lower() and unicodedata.is_normalized("NFC", chunk):
             # A word of letters is one piece for the model.
             word = chunk if chunk.isascii() else self.bytes.pre_tokenize_str(chunk)[0][0]
             ids = [t.id for t in self.model.tokenize(word)]
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        if len(self) >= _CACHED:
-            for old in list(self)[_COMMON:]:
-                del self[old]
-        self[chunk] = found = np.array(ids, "<u4").tobytes()
-        return found
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         plain = "<|" not in text and "'" not in text and (
-            text.isascii() or not _ODD.search(text) and "Σ" not in text
+            text.isascii() or not _ODD.search(text) and "Σ" not in text and "İ" not in text
             and unicodedata.is_normalized("NFC", text))
         chunks = _CHUNK.findall(text.lower()) if plain else text.replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, chunks))
