@@ -101,6 +101,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared checkpoint folder and read back.
+
+    For results that several later steps read: these see the same rows, scan only the
+    columns they use and survive the loss of executors. The folder's clean-up policy
+    removes old runs."""
+    path = f"{checkpoint_root(df.sparkSession)}/staged/{purpose}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
