@@ -36,9 +36,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     # Ids may be missing or repeated; the number of a stored row is neither.
     rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    first = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
-    return rows.join(staged(first, "first-of-group"), "_row", "left_semi").select(*docs.columns)
+    members = staged(rows.select("_row", "doc_id").join(groups, "_row"), "group-members")
+    first = (members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1"))
+    # Most documents have no copy: those to leave out are the shorter list.
+    copies = members.join(first, "component_id").where("_row != first._row").select("_row")
+    return rows.join(staged(copies, "copies"), "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
