@@ -12,12 +12,17 @@ touched.
 from __future__ import annotations
 
 import datetime as dt
+import io
+import uuid
 from functools import reduce
 from itertools import accumulate
 from operator import or_
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from custpulse.functions.dates import date_literal, day_before
 from custpulse.functions.money import exact_money_total
@@ -26,7 +31,7 @@ from custpulse.operators.indexing import continue_keys
 from custpulse.operators.nulls import fill_defaults
 from custpulse.plans.enrichment import DEFAULT_RUN_DATE, activity_of_day, enrich
 from custpulse.schemas import ENRICHED_COLUMNS
-from custpulse.session import path_exists, run_folder
+from custpulse.session import move_folder, path_exists, run_folder, write_small_file
 from custpulse.sources.catalog import table_append, table_scan_sql
 from custpulse.sources.tables import read_table
 from custpulse.sources.versions import latest_version, replace_table
@@ -76,7 +81,12 @@ def read_ledger(spark: SparkSession, history_path: str) -> list:
 
 
 def _append_ledger(spark: SparkSession, history_path: str, entries: list[tuple]) -> None:
-    spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path(history_path))
+    """Add entries (tuples of the ledger's columns) as one small Parquet file."""
+    columns = [pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(zip(*entries), LEDGER_SCHEMA)]
+    file = io.BytesIO()
+    pq.write_table(pa.table(columns, names=LEDGER_SCHEMA.names), file)
+    write_small_file(spark, f"{ledger_path(history_path)}/load-{entries[0][0]:09d}-{uuid.uuid4().hex[:8]}.parquet",
+                     file.getvalue())
 
 
 def day_status(spark: SparkSession, history_path: str) -> dict[dt.date, str]:
@@ -185,7 +195,8 @@ def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
 
     Enriching and numbering all pending days is one pass, kept as a staging table with one
     folder per day; each day then takes the block of keys directly after the previous
-    day's and is written and recorded by itself. After a stop the backfill resumes at the
+    day's and is recorded by itself. Its folder moves into the table as it is, or is written
+    again if the table already has rows of that day. After a stop the backfill resumes at the
     first day not fully loaded, and days already loaded are not written again. Returns
     the rows of the days loaded by this call.
     """
@@ -214,7 +225,11 @@ def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
     for day in pending:
         # The end of one day and the start of the next are recorded together.
         _append_ledger(spark, history_path, [*finished, (seq, day, bases[day], "started", None)])
-        write_day(history_path, staged.where(F.col("activity_day") == date_literal(day)), kept.get(day))
+        folder = f"activity_day={day}"
+        if counts.get(day) and not path_exists(spark, f"{history_path.rstrip('/')}/{folder}"):
+            move_folder(spark, f"{staging}/{folder}", f"{history_path.rstrip('/')}/{folder}")
+        else:
+            write_day(history_path, staged.where(F.col("activity_day") == date_literal(day)), kept.get(day))
         finished = [(seq + 1, day, bases[day], "done", counts.get(day, 0))]
         seq += 2
     _append_ledger(spark, history_path, finished)

@@ -120,6 +120,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def write_small_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to the new file ``path`` without a Spark job; readers see it whole or
+    not at all."""
+    folder, _, name = path.rpartition("/")
+    jvm = spark.sparkContext._jvm
+    target, draft = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in (name, f".{name}.draft"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft, False)
+    out.write(bytearray(data))
+    out.close()
+    if not fs.rename(draft, target):
+        raise OSError(f"could not write {path}")
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename the folder ``source`` to ``target``, which must not exist yet. On HDFS this is
+    one atomic step, whatever the folder's size."""
+    jvm = spark.sparkContext._jvm
+    old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    fs = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def dataset_tag(data_dir: str) -> str:
     """A short, stable folder name for the tables read from ``data_dir``."""
     import hashlib
