@@ -11,7 +11,7 @@ from custpulse.functions.dates import date_in_zone, format_date, previous_day, u
 from custpulse.functions.money import exact_money_total
 from custpulse.functions.parse import parse_double, parse_int
 from custpulse.functions.text import extract_letters, strip_digits, trim_key
-from custpulse.operators import nulls
+from custpulse.operators import nulls, setops
 from custpulse.operators.graph import connected_components
 from custpulse.operators.indexing import continue_keys, dense_index
 from custpulse.operators.joins import anti_join, filter_in, left_join_dimension, salted_left_join
@@ -308,3 +308,19 @@ def test_unique_pair_differences_on_odd_rows(spark):
                                    (None, "z", "z", "z"), ("4", "same", None, None)], cols)
     got = sorted((r.id, r.changed) for r in unique_pair_differences(left, right, "id", ["a", "b", "c"]).collect())
     assert got == [("1", ["c"]), ("2", ["a", "c"])]
+
+
+def test_equal_buckets_are_not_opened(spark):
+    """Of 3,000 accounts, 4 differ: in a value, in which column has it, in their number, in
+    being there at all."""
+    rows = [(f"k{i}", f"v{i}", None if i % 7 else "x") for i in range(3_000)] + [(None, "v", "x")]
+    rows[11] = ("k11", None, "x")
+    left = spark.createDataFrame(rows + [("k5", "v5", "x")] * 2, "id string, a string, b string")
+    rows[11] = ("k11", "x", None)
+    right = spark.createDataFrame([(k, "new" if k == "k9" else a, b) for k, a, b in rows if k != "k77"], left.schema)
+    opened = setops.differing_buckets(left, right, "id", ["a", "b"], levels=(4, 12))
+    keys = [{r.id for r in side.collect()} for side in opened]
+    assert {"k5", "k9", "k11", "k77"} <= keys[0] and {"k5", "k9", "k11"} <= keys[1] and len(keys[0]) < 20
+    got = setops.unique_pair_differences(*opened, "id", ["a", "b"]).collect()
+    assert sorted(tuple(r) for r in got) == [("k11", ["a", "b"]), ("k9", ["a"])]
+    assert all(side.count() == 0 for side in setops.differing_buckets(left, left, "id", ["a", "b"]))
