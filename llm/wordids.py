@@ -12,9 +12,10 @@ import numpy as np
 #: what lies between them.
 _MARKS = r"\x00-\x08\x0e-\x1f!-&(-/:-@\[-`{-\x7f"
 _CHUNK = re.compile(rf"[{_MARKS}]+|[^ \n{_MARKS}]+")
+_PIECE = re.compile("[a-z]+|[0-9]")
 _ODD = re.compile(r"[^\x00-\x7f\w]")
-#: Words in each half of a worker's cache, which takes about 30 MB (measured). Longer chunks
-#: are encoded each time.
+#: Words in each half of a worker's cache, which takes 75 MB when full (measured). Longer
+#: chunks are encoded each time.
 _CACHED, _LONGEST = 200_000, 64
 
 
@@ -49,6 +50,9 @@ class WordIds(dict):
             # A word of letters is one piece for the model.
             word = chunk if chunk.isascii() else self.bytes.pre_tokenize_str(chunk)[0][0]
             ids = [t.id for t in self.model.tokenize(word)]
+        elif len(chunk) > 1 and chunk.isascii() and chunk.isalnum():
+            # Runs of letters and single digits are pieces of their own, and few are new.
+            return b"".join(map(self.__getitem__, _PIECE.findall(chunk.lower())))
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
