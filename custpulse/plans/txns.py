@@ -7,27 +7,43 @@ type into NULL in that field only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from custpulse.functions.parse import parse_double, parse_int
 from custpulse.operators.aggregates import column_max
 from custpulse.operators.indexing import dense_index
 from custpulse.operators.nulls import fill_defaults, fill_numeric, fill_string
 from custpulse.schemas import TXNS_COLUMNS
-from custpulse.sources.files import csv_scan_infer
+from custpulse.sources.files import csv_scan_infer, csv_scan_schema
 from custpulse.sources.tables import read_table
 
 US_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 
 
-def typed_txns(raw: DataFrame) -> DataFrame:
-    """Declared types: txnno and custno INT, amount DOUBLE; text passes unchanged."""
-    return raw.select(
-        parse_int("txnno").alias("txnno"),
-        F.col("txndate"),
-        parse_int("custno").alias("custno"),
-        parse_double("amount").alias("amount"),
-        *[F.col(c) for c in TXNS_COLUMNS[4:]])
+#: How the fields that aren't text are read.
+PARSERS = {"txnno": parse_int, "custno": parse_int, "amount": parse_double}
+
+
+def typed_txns(raw: DataFrame, *more: str | Column) -> DataFrame:
+    """Declared types: txnno and custno INT, amount DOUBLE; text passes unchanged. Columns in
+    ``more`` are computed from the delivered text and appended."""
+    return raw.select(*[PARSERS[c](c).alias(c) if c in PARSERS else F.col(c) for c in TXNS_COLUMNS], *more)
+
+
+def load_delivered_txns(spark: SparkSession, path: str, unread_path: str) -> DataFrame:
+    """The extract from its headerless text files, fields known by position, in declared
+    types; ``bad_fields`` names those that had a value which isn't one of their type.
+
+    These values are set aside at ``unread_path``, one row each: field, delivered, and the
+    date and product of their row."""
+    text = T.StructType([T.StructField(c, T.StringType()) for c in TXNS_COLUMNS])
+    raw = csv_scan_schema(spark, path, text, exact=True)
+    unread = F.filter(F.array(*[
+        F.when(F.col(c).isNotNull() & parse(c).isNull(), F.struct(F.lit(c).alias("field"), F.col(c).alias("delivered")))
+        for c, parse in PARSERS.items()]), F.isnotnull)
+    (raw.select(F.explode(unread).alias("unread"), "txndate", "product").select("unread.*", "txndate", "product")
+     .write.mode("overwrite").parquet(unread_path))
+    return typed_txns(raw, F.transform(unread, lambda u: u.field).alias("bad_fields"))
 
 
 def monthly_category_totals(typed: DataFrame) -> DataFrame:

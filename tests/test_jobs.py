@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from custpulse.functions.text import nonblank_trimmed
 from custpulse.operators import joins
-from custpulse.plans import activity, customers, enrichment, fuzzy, history, profiles, repair, summaries
+from custpulse.plans import activity, customers, enrichment, fuzzy, history, profiles, repair, summaries, txns
 from custpulse.plans.daily import run_daily_job
 from custpulse.schemas import ACTIVITY_COLUMNS, MATCHED_SUMMARY_SCHEMA, TXNS_SCHEMA
 from custpulse.sources import catalog, files, sinks, tables, versions
@@ -46,6 +46,21 @@ def test_csv_scans_type_by_position(spark, scratch):
     assert tuple(files.csv_scan_header(spark, headed, "|").first()) == ("04", "x")
 
 
+def test_unreadable_fields_are_set_aside_with_their_text(spark, scratch):
+    # made-up transactions
+    rows = [("0012", "01-02-2026", "7", "1.50", 'Di"ce, "large', " a ", "two\nlines", "", None),
+            ("TX9", "01-03-2026", "", "n/a", "x", "p", "c", "s", "cash"),
+            (None, None, None, "$5", None, None, None, None, None)] + [("1", "d", "2", "3", *"abcde")] * 2
+    delivered, unread = os.path.join(scratch, "delivered"), os.path.join(scratch, "unread")
+    files.csv_write_exact(spark.createDataFrame(rows, [f.name for f in TXNS_SCHEMA]).repartition(3), delivered, header=False)
+    got = {r.txndate: tuple(r) for r in txns.load_delivered_txns(spark, delivered, unread).collect()}
+    assert got["01-02-2026"] == (12, "01-02-2026", 7, 1.5, *rows[0][4:], [])
+    assert got["01-03-2026"] == (None, "01-03-2026", None, None, *rows[1][4:], ["txnno", "custno", "amount"])
+    assert got[None] == (*[None] * 9, ["amount"]) and len(got) == 4
+    assert sorted(tuple(r)[:2] for r in spark.read.parquet(unread).collect()) == [
+        ("amount", "$5"), ("amount", "n/a"), ("custno", ""), ("txnno", "TX9")]
+
+
 def test_json_sink_round_trip_leaves_out_nulls(spark, scratch, tiny):
     summary = summaries.matched_summary(enrichment.enriched_day(spark, tiny))
     nulls = spark.createDataFrame([("zz", [1], [], None, (0, 1))], MATCHED_SUMMARY_SCHEMA)
