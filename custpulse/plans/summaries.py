@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custpulse.functions.dates import day_before
-from custpulse.functions.money import exact_money_total
+from custpulse.functions.money import exact_money_total, money_final, money_merge, money_partial
 from custpulse.functions.text import trim_key
 from custpulse.operators.aggregates import customer_summary
 from custpulse.operators.nulls import fill_defaults
@@ -107,6 +107,36 @@ def spend_by_nationality_day(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct(trim_key("username")).alias("users")))
 
 
+#: What each level of the spend report groups by.
+REPORT_LEVELS = {"state": ["activity_day", "nationality", "user_state"], "nationality": ["activity_day", "nationality"],
+                 "day": ["activity_day"], "total": []}
+
+
+def spend_with_subtotals(matched: DataFrame) -> DataFrame:
+    """Rows, exact spend and distinct users of enriched rows at each of REPORT_LEVELS.
+
+    Rows are first combined per group and user, so only these sums are repeated for the
+    levels. ``level`` tells a group without a state from a subtotal."""
+    columns = REPORT_LEVELS["state"]
+    total, poisoned = money_partial("amount")
+    users = matched.groupBy(*columns, trim_key("username").alias("_user")).agg(
+        F.count(F.lit(1)).alias("_rows"), total.alias("_total"), poisoned.alias("_poisoned"))
+    total, poisoned = money_merge("_total", "_poisoned")
+    summed = users.groupingSets([[F.col(c) for c in level] for level in REPORT_LEVELS.values()], *columns).agg(
+        F.grouping_id().alias("_left_out"), F.sum("_rows").alias("rows"), total.alias("_sum"), poisoned.alias("_bad"),
+        F.count_distinct("_user").alias("users"))
+    # One bit for each column that a level doesn't group by, the last column's the lowest.
+    names = F.create_map(*[F.lit(x) for name, level in REPORT_LEVELS.items()
+                           for x in (2 ** (len(columns) - len(level)) - 1, name)])
+    return summed.select(names[F.col("_left_out").cast("int")].alias("level"), *columns, "rows",
+                         money_final("_sum", "_bad").alias("total_amount"), "users")
+
+
+def spend_report_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched customers' spend and number by day, nationality and state, with subtotals."""
+    return spend_with_subtotals(enrich(*load_inputs(spark, data_dir)).where(F.col("nationality").isNotNull()))
+
+
 def matched_summary_from_raw_responses(spark: SparkSession, data_dir: str,
                                        run_date: dt.date | str = DEFAULT_RUN_DATE,
                                        out_path: str | None = None) -> DataFrame:
@@ -155,6 +185,13 @@ SPEND_BY_NATIONALITY_DAY_SQL = (
     "count(DISTINCT trim(username)) AS users FROM enriched WHERE nationality IS NOT NULL "
     "GROUP BY activity_day, nationality")
 
+SPEND_REPORT_WITH_SUBTOTALS_SQL = (
+    f"WITH {PROFILE_ROWS_SQL}, {ENRICHED_ALL_DAYS_SQL} " + " UNION ALL ".join(
+        f"SELECT '{name}' AS level, " + ", ".join(c if c in level else f"NULL AS {c}" for c in REPORT_LEVELS["state"])
+        + ", count(*) AS rows, CAST(sum(CAST(amount AS DECIMAL(38,12))) AS DECIMAL(18,2)) AS total_amount, "
+          "count(DISTINCT trim(username)) AS users FROM enriched WHERE nationality IS NOT NULL"
+        + (" GROUP BY " + ", ".join(level) if level else "") for name, level in REPORT_LEVELS.items()))
+
 MATCHED_SUMMARY_FROM_RAW_RESPONSES_SQL = (
     "WITH " + PROFILE_ROWS_SQL.replace("profile_rows AS (", "stored_profile_rows AS (", 1)
     + f", {RAW_PROFILE_ROWS_SQL}, profile_rows AS (SELECT " + ", ".join(PROFILE_COLUMNS)
