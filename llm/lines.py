@@ -81,8 +81,10 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 10,
     lines = docs.select(id_key(id_col).alias("doc"), F.xxhash64(text).alias("version"),
                         F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
     keyed = lines.withColumn("key", lower_ascii(F.btrim("line", F.lit(BLANKS))))
+    # The constant comes first, as the seed of what follows: so the second hash isn't a
+    # function of the first one, and lines are told apart by 128 bits.
     hashed = keyed.where(F.char_length("key") >= min_chars).select(
-        F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit(1)).alias("h2"), "doc", "version", "pos")
+        F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc", "version", "pos")
     ranged = hashed.repartitionByRange(shuffle_partitions(docs), *_KEY).sortWithinPartitions(*_KEY)
     marked = staged(ranged.mapInArrow(_mark, "h1 long, h2 long, doc long, version long, pos int, kind byte"), "lines")
     # Two rows at most for each partition.
