@@ -71,7 +71,8 @@ def visit_forecast(activity: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF)
     events = (activity.select("id", nonblank_trimmed("username").alias("username"), F.col("activity_day").alias("day"))
               .where(F.col("username").isNotNull())
               .groupBy("id").agg(F.min(F.struct("day", "username")).alias("e")).select("e.*"))
-    first_day = activity.agg(F.min("activity_day")).first()[0] or cutoff
+    # Of named events: rows without a username teach nothing.
+    first_day = (activity.where(nonblank_trimmed("username").isNotNull()).agg(F.min("activity_day")).first()[0] or cutoff)
     now = _week_features(events, first_day, cutoff)
     learn_until = cutoff - dt.timedelta(days=7)
     if first_day > learn_until - dt.timedelta(days=6):

@@ -488,6 +488,13 @@ def test_visit_forecast_beats_the_last_week(spark, sf001):
     assert short and all(r.forecast == r.last_week for r in short)
 
 
+def test_visit_forecast_when_only_unnamed_rows_are_old(spark):
+    rows = [(1, None, dt.date(2026, 11, 1)), (2, " ", dt.date(2026, 11, 2)), (3, "ann", dt.date(2026, 11, 20)),
+            (4, "ann", dt.date(2026, 11, 25))]
+    got = customers.visit_forecast(spark.createDataFrame(rows, "id long, username string, activity_day date")).collect()
+    assert [tuple(r) for r in got] == [("ann", 1, 1.0, 1)]
+
+
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
 def test_hot_and_missing_keys_are_split(spark, how):
     rows = spark.range(40_000).selectExpr("id AS n", "CASE WHEN id % 4 < 2 THEN 'hot' WHEN id % 4 = 2 THEN string(id) END AS k")
