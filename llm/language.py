@@ -209,7 +209,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL, id_col: str = "doc_id",
                   text_col: str = "text", label_col: str = "lang") -> LanguageModel:
     """Fit the model on ``per_label`` documents of each label, chosen by a hash of their
-    ids; rows without a label or text teach nothing. Labels must be few."""
+    ids; rows without a label or text teach nothing. Labels must be few. Of the words of these
+    documents, _SEQUENCES * _LENGTH (64,000) are drawn for the fit."""
     known = labelled.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"))
     labels = [r.label for r in known.select("label").distinct().collect()]
