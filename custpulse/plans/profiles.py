@@ -57,17 +57,19 @@ def _typed_leaf(element: Column, path: str, type_name: str) -> Column:
     return F.when(found == F.lit(expected), F.try_variant_get(element, json_path, type_name))
 
 
-def parse_bodies(responses: DataFrame, id_col: str = "response_id",
-                 body_col: str = "body") -> tuple[DataFrame, DataFrame]:
+def parse_bodies(responses: DataFrame, id_col: str = "response_id", body_col: str = "body",
+                 keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse response bodies against the envelope layout.
 
     Returns (profiles, quarantine). A body parses when it is a JSON object whose
     ``results`` member is an array; each element gives one row of ``id_col`` and the
     25 flat columns. A leaf that is missing or of another JSON type than declared
     (strings; integers for dob and registered) is NULL. Quarantine rows carry the id
-    and a reason: null_body, invalid_json or no_results_array.
+    and a reason: null_body, invalid_json or no_results_array. With ``keep``, profile rows also
+    have these columns of ``responses`` and their position in ``results``, ``result_pos``.
     """
-    parsed = responses.select(id_col, body_col, F.try_parse_json(body_col).alias("_v"))
+    kept = keep or []
+    parsed = responses.select(id_col, *kept, body_col, F.try_parse_json(body_col).alias("_v"))
     parsed = parsed.withColumn("_results", F.try_variant_get("_v", "$.results", "array<variant>"))
     reason = (F.when(F.col(body_col).isNull(), F.lit("null_body"))
               .when(F.col("_v").isNull(), F.lit("invalid_json"))
@@ -75,12 +77,12 @@ def parse_bodies(responses: DataFrame, id_col: str = "response_id",
     quarantine = (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
                   .select(id_col, "reason"))
     good = parsed.where(F.col("_results").isNotNull())
-    users = good.select(id_col, "_v", F.explode("_results").alias("_e"))
+    users = good.select(id_col, *kept, "_v", F.posexplode("_results").alias("result_pos", "_e"))
     cols = []
     for name, path, type_name in PROFILE_FIELDS:
         source = F.col("_e") if path.startswith("user.") else F.col("_v")
         cols.append(_typed_leaf(source, path, type_name).alias(name))
-    return users.select(id_col, *cols), quarantine
+    return users.select(id_col, *([*kept, "result_pos"] if kept else []), *cols), quarantine
 
 
 # ---------------------------------------------------------------- audits and reports
@@ -314,14 +316,14 @@ def _json_leaf_sql(source: str, path: str, kind: str) -> str:
 
 
 RAW_PROFILE_ROWS_SQL = (
-    "raw_bodies AS (SELECT response_id, body FROM api_responses WHERE body IS NOT NULL "
+    "raw_bodies AS (SELECT response_id, fetched_at, body FROM api_responses WHERE body IS NOT NULL "
     "AND json_valid(body) AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT' "
     "AND (CASE WHEN json_valid(body) THEN json_type(body, '$.results') END) = 'ARRAY'), "
-    "raw_elements AS (SELECT response_id, body, unnest(from_json(json_extract(body, '$.results'), "
-    "'[\"json\"]')) AS u FROM raw_bodies), "
-    "raw_profile_rows AS (SELECT response_id, "
+    "raw_elements AS (SELECT *, unnest(us) AS u, generate_subscripts(us, 1) AS pos FROM (SELECT *, "
+    "from_json(json_extract(body, '$.results'), '[\"json\"]') AS us FROM raw_bodies)), "
+    "raw_profile_rows AS (SELECT response_id, fetched_at, pos, "
     + ", ".join(f"{_json_leaf_sql('u' if path.startswith('user.') else 'body', path, kind)} AS {name}"
                 for name, path, kind in PROFILE_FIELDS)
     + " FROM raw_elements)")
 
-PARSE_PROFILE_RESPONSES_SQL = f"WITH {RAW_PROFILE_ROWS_SQL} SELECT * FROM raw_profile_rows"
+PARSE_PROFILE_RESPONSES_SQL = f"WITH {RAW_PROFILE_ROWS_SQL} SELECT * EXCLUDE (fetched_at, pos) FROM raw_profile_rows"
