@@ -26,9 +26,12 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
+_UPPER_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-F]{62,}(?![0-9A-Fa-f])")
+# Lines may be indented, as in YAML, or their ends written out as \n, as in JSON.
+_LINE_END = r"(?:\r?\n[\x20\t]*|(?:\\r)?\\n)"
 # A DER sequence begins with the byte 30: M and a letter up to P in base64.
-_BASE64 = re.compile(r"M(?<![A-Za-z0-9+/]M)[A-P][A-Za-z0-9+/]{6,}(?:\r?\n[A-Za-z0-9+/]+)*")
-_LINE = re.compile(r"[A-Za-z0-9+/]+")
+_BASE64 = re.compile(rf"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\nM))[A-P][A-Za-z0-9+/]{{6,}}(?:{_LINE_END}[A-Za-z0-9+/]+)*")
+_LINE = re.compile(rf"{_LINE_END}?([A-Za-z0-9+/]+)")
 _FIRST_LINE = re.compile(r"M[A-P][A-Za-z0-9+/]{6}")
 #: Object identifiers of RSA, elliptic-curve and Ed25519 keys.
 _KEY_IDS = (bytes.fromhex("2a864886f70d010101"), bytes.fromhex("2a8648ce3d0201"), bytes.fromhex("2b6570"))
@@ -52,8 +55,9 @@ def _der(data: bytes, at: int, end: int) -> Iterator[tuple[int, int, int]]:
 
 
 def is_der_key(data: bytes) -> bool:
-    """Whether ``data`` is one DER sequence that holds a key: a version and the numbers of
-    an RSA key, an elliptic-curve private key, or an algorithm's identifier and key bytes."""
+    """Whether ``data`` is one DER sequence that holds a private key: a version and the eight
+    numbers of an RSA key, an elliptic-curve key, or a version, an algorithm's identifier and
+    key bytes. Public keys, which have no version, are no secrets."""
     try:
         (tag, start, end), = _der(data, 0, len(data))
         if tag != 0x30:
@@ -61,13 +65,12 @@ def is_der_key(data: bytes) -> bool:
         parts = list(_der(data, start, end))
         tags = [t for t, _, _ in parts]
         if len(tags) >= 2 and set(tags) == {0x02} and parts[-1][2] - parts[-1][1] > 0:
-            return len(tags) in (2, 9) and max(b - a for _, a, b in parts) >= 32
+            return len(tags) == 9 and max(b - a for _, a, b in parts) >= 32
         if tags[:2] == [0x02, 0x04]:
             return parts[0][2] - parts[0][1] == 1 and parts[1][2] - parts[1][1] in (28, 32, 48, 66)
-        for t, a, b in parts[:2]:
-            if t == 0x30:
-                return next(_der(data, a, b), (0, 0, 0))[0] == 0x06 and any(
-                    data[x:y] in _KEY_IDS for u, x, y in _der(data, a, b) if u == 0x06)
+        if tags[:3] == [0x02, 0x30, 0x04]:
+            _, a, b = parts[1]
+            return any(u == 0x06 and data[x:y] in _KEY_IDS for u, x, y in _der(data, a, b))
     except ValueError:
         pass
     return False
@@ -85,7 +88,7 @@ def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
     """(start, end) of the keys in base64, on one line or several. The sequence's own length
     says where a key ends, so letters that follow don't matter."""
     for block in _BASE64.finditer(text):
-        lines = [(m.start(), m[0]) for m in _LINE.finditer(text, block.start(), block.end())]
+        lines = [(m.start(1), m[1]) for m in _LINE.finditer(text, block.start(), block.end())]
         letters = "".join(line for _, line in lines)
         begins = [0, *accumulate(len(line) for _, line in lines)]
         done = 0
@@ -127,6 +130,8 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
         found.append((m.start(), 2, m.end()))
         if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             found.append((m.start(), 4, m.end()))
+    found += [(m.start(), 4, m.end()) for m in _UPPER_HEX.finditer(text)
+              if not m[0].isdigit() and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0]))]
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in _SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     found += [(a, 4, b) for a, b in encoded_keys(text)]
