@@ -31,6 +31,23 @@ def test_pair_counts_as_by_listing_all_pairs(spark, monkeypatch, block_items, ga
     assert {(r.item, r.other): r.together for r in got.collect()} == want
 
 
+def test_pairs_of_large_groups_are_handed_on_once(spark, monkeypatch):
+    """However many large groups have a pair, and however few sums a task can hold."""
+    monkeypatch.setattr(pairs, "_GATHERED", 200)
+    handed_on = spark.sparkContext.accumulator(0)
+    count = pairs._count_pairs
+
+    def counted(batches):
+        for batch in count(batches):
+            handed_on.add(batch.num_rows)
+            yield batch
+    monkeypatch.setattr(pairs, "_count_pairs", counted)
+    members = spark.range(60).crossJoin(spark.range(40).toDF("x"))
+    got = pairs.pair_counts(members, ["id"], "x", 8).collect()
+    assert {r.together for r in got} == {60} and len(got) == 780
+    assert handed_on.value < 2 * 780
+
+
 def test_pages_of_one_visit_only_count_once(spark):
     day = dt.date(2026, 11, 1)
     # made-up page views
