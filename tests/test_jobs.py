@@ -425,6 +425,14 @@ def test_names_one_edit_apart_meet_at_any_length(spark):
     assert not missed, {n: sum(len(p) == n for _, p in missed) for n in range(2, 25)}
 
 
+def test_similar_names_meet_without_a_whole_side_in_memory(spark):
+    names = spark.createDataFrame([("jon", False)], "username string, known boolean")
+    plan = fuzzy.candidates(names, spark.createDataFrame([("john7",)], "user_username string"))
+    assert [r.profile_name for r in plan.collect()] == ["john"]
+    text = plan._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
 def test_fuzzy_match_of_held_out_variants(spark, sf001):
     # Real profile names, half of them misspelled here in ways found in the activity.
     dim = enrichment.load_inputs(spark, sf001)[1].select("user_username", "nationality")
