@@ -53,9 +53,9 @@ def _packer():
 
 
 def _count_ratios(rows: dict, min_words: int = 50) -> dict:
-    """Length and ratio, in steps, of each text that holds the base rules and of its first
-    and last chunk."""
-    packed, out = _packer(), {"copy": [], "length": [], "ratio": []}
+    """Length and ratio, in steps, of each text that holds the base rules (part 0) and of each
+    of its chunks."""
+    packed, out = _packer(), {"copy": [], "part": [], "length": [], "ratio": []}
     for text, copy in zip(rows["text"], rows["copy"]):
         data = (text or "").encode()
         words = data.split()
@@ -63,11 +63,11 @@ def _count_ratios(rows: dict, min_words: int = 50) -> dict:
             continue
         parts = [data]
         if len(data) > CHUNK:
-            parts += [data[:CHUNK], data[(len(data) - 1) // CHUNK * CHUNK:]]
-        for part in parts:
+            parts += [data[i:i + CHUNK] for i in range(0, len(data), CHUNK)]
+        for nth, part in enumerate(parts):
             if len(part) >= BANDS[0][0]:
                 ratio = min(len(part) / packed(part), _LARGEST)
-                for k, v in zip(out, (copy, int(np.log2(len(part)) * _LENGTHS), int(ratio * _RATIOS))):
+                for k, v in zip(out, (copy, nth, int(np.log2(len(part)) * _LENGTHS), int(ratio * _RATIOS))):
                     out[k].append(v)
     return out
 
@@ -117,10 +117,10 @@ def bands_from_counts(counts: list[tuple[int, int, int]]) -> tuple:
 
 
 def learn_bands(texts: DataFrame, min_words: int = 50, text_col: str = "text") -> tuple:
-    """Limits from the ratios of all different texts that hold the base rules. Only their
-    counts by length and ratio, a table of bounded size, leave the cluster."""
+    """Limits from the ratios of all different texts that hold the base rules, and of all
+    their chunks. Only their counts by length and ratio, a table of bounded size, leave the cluster."""
     steps = map_rows(texts.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("copy")),
-                     "copy long, length int, ratio int", partial(_count_ratios, min_words=min_words))
+                     "copy long, part int, length int, ratio int", partial(_count_ratios, min_words=min_words))
     counts = steps.distinct().groupBy("length", "ratio").count().collect()
     return bands_from_counts([tuple(r) for r in counts])
 
@@ -176,7 +176,7 @@ def compression_verdicts(docs: DataFrame, min_words: int = 50, text_col: str = "
     Words are runs without ASCII white space. ``base_failed``: fewer than ``min_words``
     words, or more than half of them in repeated three-word windows. ``kept``: the base
     rules hold and the ratios are within the limits learned from ``docs``: from whole texts and
-    their first and last chunks. With fewer than LEAST_TEXTS of these, BANDS holds instead. Null texts count as empty and fail;
+    all their chunks. With fewer than LEAST_TEXTS of these, BANDS holds instead. Null texts count as empty and fail;
     repeated rows are judged each for itself; columns with the names of new ones are
     replaced."""
     schema = ("_n_words long, _word_chars long, _n_symbols long, _n_dup_lines long, _n_repeat_words long, "
