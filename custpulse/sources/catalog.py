@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from custpulse.session import checkpoint_root
+
 
 def _split(qualified: str) -> tuple[str, str]:
     database, _, table = qualified.rpartition(".")
@@ -40,3 +44,16 @@ def table_row_count(spark: SparkSession, qualified: str) -> DataFrame:
 def table_append(df: DataFrame, qualified: str, fmt: str = "parquet") -> None:
     """Append rows to a catalog table (created on first use), columns matched by name."""
     df.write.format(fmt).mode("append").saveAsTable(qualified)
+
+
+def bucketed(df: DataFrame, keys: list[str], purpose: str) -> DataFrame:
+    """``df`` stored once in buckets of ``keys`` below the shared checkpoint folder: joins on
+    these read it as it lies, without a shuffle. The catalog entry by which Spark learns of
+    the buckets is only needed to open the table, and goes again; the files stay."""
+    spark, name = df.sparkSession, f"{purpose}_{uuid.uuid4().hex[:12]}"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys)
+     .option("path", f"{checkpoint_root(spark)}/staged/{name}").saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
