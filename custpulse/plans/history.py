@@ -28,6 +28,7 @@ from custpulse.functions.dates import date_literal, day_before
 from custpulse.functions.money import exact_money_total
 from custpulse.operators.aggregates import high_water_mark
 from custpulse.operators.indexing import continue_keys
+from custpulse.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast
 from custpulse.operators.nulls import fill_defaults
 from custpulse.plans.enrichment import DEFAULT_RUN_DATE, activity_of_day, enrich
 from custpulse.schemas import ENRICHED_COLUMNS
@@ -189,6 +190,18 @@ def incremental_load(spark: SparkSession, history_path: str, activity: DataFrame
     return load_day(spark, history_path, enrich(activity_of_day(activity, day), profiles), day)
 
 
+def enriched_by_day(activity: DataFrame, profiles: DataFrame,
+                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Enriched rows of many days, to be stored by day, without a shuffle of the wide rows.
+
+    Before profiles are broadcast, the activity is clustered by day (adaptive execution splits
+    large days over several tasks), so each day gets few, large files. More profiles are joined
+    by name; the rows then stay where they are, and each day gets a file from every task."""
+    if fits_broadcast(profiles, max_broadcast_rows):
+        activity = activity.hint("rebalance", "activity_day")
+    return enrich(activity, profiles, max_broadcast_rows)
+
+
 def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
              profiles: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
     """Load the activity days in ascending order as consecutive daily loads.
@@ -210,10 +223,7 @@ def backfill(spark: SparkSession, history_path: str, activity: DataFrame,
         return read_history(spark, history_path).limit(0)
     start = base = _key_base(spark, history_path, entries, pending[0])
     selected = activity.where(F.col("activity_day").isin(pending))
-    # Cluster rows by day (adaptive execution splits large days over several tasks) so
-    # each task numbers and writes few days and each day gets few, large files.
-    filled = (fill_defaults(enrich(selected, profiles).select(*HISTORY_COLUMNS))
-              .hint("rebalance", "activity_day"))
+    filled = fill_defaults(enriched_by_day(selected, profiles).select(*HISTORY_COLUMNS))
     keyed = continue_keys(filled, "id", base, start=1, group_by=["activity_day"])
     staging = run_folder(spark, "backfill")
     keyed.write.partitionBy("activity_day").parquet(staging)

@@ -192,6 +192,17 @@ def test_delimited_files_keep_every_value(spark, scratch):
         map(str, spark.createDataFrame(rows, "a string, b string").collect()))
 
 
+def test_backfill_shuffles_no_enriched_rows_by_day(spark, tiny):
+    act, prof = enrichment.load_inputs(spark, tiny)
+    want = sorted(map(str, enrichment.enrich(act, prof).collect()))
+    for limit in (10**6, 0):
+        got = history.enriched_by_day(act, prof, limit)
+        # The plan begins with its last step, the join.
+        enriched, _, before = got._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftOuter")
+        assert "RebalancePartitions" not in enriched and ("RebalancePartitions" in before) == (limit > 0)
+        assert sorted(map(str, got.collect())) == want
+
+
 def test_backfill_gives_contiguous_day_blocks_and_resumes(spark, scratch, tiny):
     path = os.path.join(scratch, "history")
     history.create_history(tables.read_table(spark, tiny, "cust_history"), path)
