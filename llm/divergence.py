@@ -11,7 +11,7 @@ task reads a part of the tree depth first and holds one path of it at a time.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -27,8 +27,11 @@ SHARES = 1_000_000_000
 _A_TO_Z = range(ord("A"), ord("Z") + 1)
 #: Terms are runs of letters and characters beyond ASCII, with A-Z in lower case.
 _TO_TERMS = bytes(c + 32 if c in _A_TO_Z else c if c >= 0x80 or chr(c).isalpha() else 32 for c in range(256))
-#: Counts and sums of source pairs that a task holds before it hands them on.
-_TERMS = 600_000
+_COUNTED = ["lang", "source", "term", "n", "docs"]
+#: Terms of documents that are made into a table, or handed on, at once.
+_ROWS = 100_000
+#: Terms of documents and sums of source pairs that a task holds before it hands them on.
+_TERMS = 2_000_000
 _HELD = 1_000_000
 #: Nodes of a path that are settled together.
 _NODES = 256
@@ -37,31 +40,43 @@ _NODES = 256
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language, source and term: occurrences and documents. Each source also has a row
     for the empty term, which no text contains."""
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
-                        ("n", pa.int64()), ("docs", pa.int64())])
-    count, docs, added = defaultdict(Counter), defaultdict(Counter), 0
-
-    def counted() -> pa.RecordBatch:
-        rows = [(*group, term.decode(), n, docs[group][term]) for group, terms in count.items() for term, n in terms.items()]
-        count.clear()
-        docs.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
+    groups: dict[tuple, int] = {}
+    terms, counts, owners, sizes = [], [], [], []  # of the documents at hand
+    held: list[pa.Table] = []
+
+    def hold() -> None:
+        held.append(pa.table({"group": np.repeat(np.array(owners, np.int32), sizes), "term": pa.array(terms, pa.binary()),
+                              "n": pa.array(counts, pa.int64())}))
+        for values in (terms, counts, owners, sizes):
+            values.clear()
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        hold()
+        summed = pa.concat_tables(held).group_by(["group", "term"], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
+        summed = summed.sort_by("group")  # a source's rows together take less space in the shuffle
+        held.clear()
+        langs, sources = (pa.array([g[i] for g in groups], pa.string()) for i in (0, 1))
+        none = pa.array([0] * len(groups), pa.int64())
+        yield pa.RecordBatch.from_arrays([langs, sources, pa.array([""] * len(groups), pa.string()), none, none], names=_COUNTED)
+        for part in summed.to_batches(_ROWS):
+            group = part.column("group")
+            yield pa.RecordBatch.from_arrays([langs.take(group), sources.take(group), part.column("term").cast(pa.string()),
+                                              part.column("n_sum"), part.column("n_count")], names=_COUNTED)
+        groups.clear()
 
     for batch in batches:
-        groups = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
-        for group, text in zip(groups, batch.column("text")):
-            terms = Counter(text.as_py().encode().translate(_TO_TERMS).split())
-            count[group].update(terms)
-            docs[group].update(terms.keys())
-            count[group][b""] = 0
-            added += len(terms)
-            if added > _TERMS:
-                added = sum(map(len, count.values()))
-                if added > _TERMS // 2:
-                    yield counted()
-                    added = 0
-    yield counted()
+        keys = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+        for key, text in zip(keys, batch.column("text")):
+            found = Counter(text.as_py().encode().translate(_TO_TERMS).split())
+            terms.extend(found)
+            counts.extend(found.values())
+            owners.append(groups.setdefault(key, len(groups)))
+            sizes.append(len(found))
+            if len(terms) > _ROWS:
+                hold()
+                if sum(map(len, held)) > _TERMS:
+                    yield from counted()
+    yield from counted()
 
 
 def _share(n: str, total: str) -> F.Column:

@@ -1,6 +1,7 @@
 """Licences, importance resampling and source divergence against direct computations."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -8,6 +9,8 @@ import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +156,17 @@ def test_divergence_as_by_comparing_all_terms(spark, monkeypatch):
     assert sum(r[2] == "pair" and r[0] == "xx" and r[4] == 0 for r in got) == 2
 
 
+def test_a_task_hands_on_each_term_of_a_source_once():
+    text = " ".join(map("".join, itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4)))  # 456,976 made-up terms
+    batches = [pa.RecordBatch.from_pydict({"lang": ["en", "en"], "source": ["a", source], "text": [text, "aaaa aaaa"]})
+               for source in "ba"]
+    got = pa.Table.from_batches(divergence._count_terms(iter(batches)))
+    assert got.num_rows == 26 ** 4 + 3  # those of source a, one of source b and an empty one of each
+    rows = got.filter(pc.is_in(got["term"], pa.array(["", "aaaa", "zzzz"]))).to_pylist()
+    assert {(r["source"], r["term"], r["n"], r["docs"]) for r in rows} == {
+        ("a", "", 0, 0), ("b", "", 0, 0), ("a", "aaaa", 4, 3), ("a", "zzzz", 2, 2), ("b", "aaaa", 2, 1)}
+
+
 def test_divergence_on_real_documents(spark, data_root):
     for folder in ("sf0.001", "odd"):
         con = duckdb.connect()
