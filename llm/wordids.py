@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
+import struct
 import unicodedata
 
-import numpy as np
-
 #: Chunks between which a lower-casing word-end tokenizer never joins characters: runs of
 #: ASCII punctuation and control characters (without the apostrophe of contractions) and
 #: what lies between them.
@@ -14,6 +13,8 @@ _MARKS = r"\x00-\x08\x0e-\x1f!-&(-/:-@\[-`{-\x7f"
 _CHUNK = re.compile(rf"[{_MARKS}]+|[^ \n{_MARKS}]+")
 _PIECE = re.compile("[a-z]+|[0-9]")
 _ODD = re.compile(r"[^\x00-\x7f\w]")
+#: The letters that byte-level models write for bytes; printable ones stand for themselves.
+_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 #: Words in each half of a worker's cache, which takes 75 MB when full (measured). Longer
 #: chunks are encoded each time.
 _CACHED, _LONGEST = 200_000, 64
@@ -27,12 +28,11 @@ class WordIds(dict):
     come back, so a worker's memory doesn't grow with the vocabulary."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.old: dict[str, bytes] = {}
-        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, chunk: str) -> bytes:
         found = self.old.get(chunk)
@@ -46,16 +46,16 @@ class WordIds(dict):
         return found
 
     def _encode(self, chunk: str) -> bytes:
-        if chunk.isalpha() and chunk == chunk.lower() and unicodedata.is_normalized("NFC", chunk):
+        if chunk.isalpha() and chunk == chunk.lower() and (chunk.isascii() or unicodedata.is_normalized("NFC", chunk)):
             # A word of letters is one piece for the model.
-            word = chunk if chunk.isascii() else self.bytes.pre_tokenize_str(chunk)[0][0]
+            word = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(_LETTERS)
             ids = [t.id for t in self.model.tokenize(word)]
         elif len(chunk) > 1 and chunk.isascii() and chunk.isalnum():
             # Runs of letters and single digits are pieces of their own, and few are new.
             return b"".join(map(self.__getitem__, _PIECE.findall(chunk.lower())))
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         plain = "<|" not in text and "'" not in text and (
